@@ -1,29 +1,32 @@
 """Column expressions for hex quantities, hashes and addresses.
 
-Everything here compiles to built-in Catalyst expressions, so it runs inside
-the JVM next to the scan. 256-bit quantities need up to 78 decimal digits,
-more than ``DecimalType`` holds and more than ``conv`` accepts, so wide
-values are folded into base-10^9 limbs with higher-order functions.
+Checks, 64-bit decoding and case folding compile to built-in Catalyst
+expressions, so they run inside the JVM next to the scan. Exact 256-bit
+decimal text is produced in an Arrow-batched function; sums of such values
+are split into base-10^9 limbs that Spark adds as BIGINT.
 """
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Shapes of JSON-RPC strings: a quantity is 0x plus 1 to 64 hex digits, a
 # hash 0x plus 64, an address 0x plus 40; digits match in either case.
-QUANTITY_PATTERN = r"^0x[0-9a-fA-F]{1,64}$"
-HASH_PATTERN = r"^0x[0-9a-fA-F]{64}$"
-ADDRESS_PATTERN = r"^0x[0-9a-fA-F]{40}$"
+# ``\z`` anchors at the very end, so a trailing newline never passes.
+QUANTITY_PATTERN = r"^0x[0-9a-fA-F]{1,64}\z"
+HASH_PATTERN = r"^0x[0-9a-fA-F]{64}\z"
+ADDRESS_PATTERN = r"^0x[0-9a-fA-F]{40}\z"
 
 ZERO_ADDRESS = "0x" + "0" * 40
 ZERO_NONCE = "0x" + "0" * 16
 
 _LIMB = 1_000_000_000  # base of the decimal limbs
 _LIMBS = 9  # 81 digits, enough for 2^256
-_CHUNK_HEX = 7  # 28-bit chunks: limb * 2^28 + carry stays inside a long
-_CHUNKS = 10  # 70 hex digits cover the 64 a quantity may have
 
 
 def _col(c: Column | str) -> Column:
@@ -66,44 +69,29 @@ def _idiv(total: Column, divisor: int) -> Column:
     return (exact / F.lit(divisor).cast("decimal(10,0)")).cast("bigint")
 
 
-def hex_to_decimal(c: Column | str) -> Column:
-    """Decode a hex quantity to an exact base-10 string of up to 256 bits.
-
-    Null when absent or malformed. Values of up to 16 significant hex digits
-    take the fast ``conv`` path; wider ones use limb arithmetic.
-    """
-    c = _col(c)
-    d = _significant_digits(c)
-    wide = _wide_hex_to_decimal(F.lpad(d, _CHUNKS * _CHUNK_HEX, "0"))
-    return F.when(is_quantity(c), F.when(F.length(d) <= 16, F.conv(d, 16, 10)).otherwise(wide))
+_QUANTITY_RE = re.compile(r"0x[0-9a-fA-F]{1,64}")
 
 
-def _wide_hex_to_decimal(padded: Column) -> Column:
-    """Fold a 70-digit zero-padded hex string into decimal limbs.
+def decimal_strings(values: list[str | None]) -> list[str | None]:
+    """Exact base-10 text of hex quantities; None for absent or malformed ones."""
+    return [str(int(v[2:], 16)) if v is not None and _QUANTITY_RE.fullmatch(v) else None for v in values]
 
-    The number is built chunk by chunk (28 bits at a time, most significant
-    first): limbs = limbs * 2^28 + chunk, carrying between base-10^9 limbs.
-    """
-    shift = 1 << (4 * _CHUNK_HEX)
-    chunks = F.transform(
-        F.sequence(F.lit(0), F.lit(_CHUNKS - 1)),
-        lambda k: F.conv(padded.substr(k * _CHUNK_HEX + 1, F.lit(_CHUNK_HEX)), 16, 10).cast("bigint"),
-    )
-    zero = F.array_repeat(F.lit(0).cast("bigint"), _LIMBS)
 
-    def fold(acc: Column, chunk: Column) -> Column:
-        start = F.struct(chunk.alias("carry"), F.array().cast("array<bigint>").alias("limbs"))
+@F.arrow_udf(T.StringType())
+def _hex_to_decimal_batch(arr: pa.Array) -> pa.Array:
+    return pa.array(decimal_strings(arr.to_pylist()), type=pa.string())
 
-        def step(st: Column, j: Column) -> Column:
-            total = acc[j] * F.lit(shift) + st["carry"]
-            return F.struct(
-                _idiv(total, _LIMB).alias("carry"),
-                F.concat(st["limbs"], F.array(F.pmod(total, F.lit(_LIMB)))).alias("limbs"),
-            )
 
-        return F.aggregate(F.sequence(F.lit(0), F.lit(_LIMBS - 1)), start, step, lambda st: st["limbs"])
+def hex_to_decimal(c: Column | str) -> Column:
+    """Decode a hex quantity to an exact base-10 string of up to 256 bits.
 
-    return limbs_to_decimal(F.aggregate(chunks, zero, fold))
+    Null when absent or malformed. A quantity needs up to 78 digits, beyond
+    ``DecimalType`` and ``conv``; a fold over base-10^9 limbs with
+    higher-order functions is exact but runs interpreted at under a thousand
+    rows per second and core, so the conversion runs in an Arrow-batched
+    function (one column batch per call, integer parsing in C).
+    """
+    return _hex_to_decimal_batch(_col(c))
 
 
 def limbs_to_decimal(limbs: Column) -> Column:

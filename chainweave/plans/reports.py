@@ -412,3 +412,41 @@ def ingest_progress(spark: SparkSession, root: str) -> DataFrame:
 def label_chains(spark: SparkSession, root: str) -> DataFrame:
     chains = rp.distinct_requests(Tables(spark, root).request_log).select("chain_id").distinct()
     return ql.label_chains(chains)
+
+
+# ---- payloads and archive rows (read-only previews) -------------------------------
+
+
+def encode_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Protobuf payload of every chosen block, as the archive would store it."""
+    from chainweave.plans import ingest
+
+    return ingest.encode_payloads(ingest.chosen_records(Tables(spark, root)))
+
+
+def to_archive_rows(spark: SparkSession, root: str, width: int = 100_000) -> DataFrame:
+    """Archive rows for the chosen blocks: one new batch per chain, sequences above all used ones."""
+    from chainweave.plans import ingest
+
+    records = ingest.chosen_records(Tables(spark, root))
+    batched = ingest.assign_batches(records, ingest.next_sequence(spark, root))
+    return ingest.to_archive_rows(batched, width).select(
+        "chain_id", "block_number", "block_partition", "hash", "parent_hash", "block_data", "created_at", "publish_seq")
+
+
+def canonical_transactions_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the resolved chain's transactions as a table partitioned by block_partition; read it back."""
+    from chainweave.session import new_run_dir
+
+    path = f"{new_run_dir(spark, 'canonical-transactions')}/canonical_transactions.parquet"
+    arc.canonical_transactions(canonical(Tables(spark, root))).write.partitionBy("block_partition").parquet(path)
+    return spark.read.parquet(path).drop("block_partition")
+
+
+def canonical_logs_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the resolved chain's logs as a table partitioned by block_partition; read it back."""
+    from chainweave.session import new_run_dir
+
+    path = f"{new_run_dir(spark, 'canonical-logs')}/canonical_logs.parquet"
+    arc.canonical_logs(canonical(Tables(spark, root))).write.partitionBy("block_partition").parquet(path)
+    return spark.read.parquet(path).drop("block_partition")
