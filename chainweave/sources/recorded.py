@@ -54,3 +54,17 @@ class Tables:
         if name in schemas.TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landing folder of one recorded table as a stream, with its declared schema.
+
+    Recorders drop Parquet files into ``<root>/<name>.parquet/`` as replies
+    arrive; Spark's file source picks new files up in arrival order, at most
+    ``max_files_per_trigger`` per micro-batch, and tracks them in the query's
+    checkpoint so a restart neither skips nor repeats a file.
+    """
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(table_path(root, name))
