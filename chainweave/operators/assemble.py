@@ -7,7 +7,7 @@ has, and must not be attached to the block at its height.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainweave.functions.hexcodec import (
@@ -18,18 +18,24 @@ from chainweave.operators.normalize import good_log_rows
 from chainweave.operators.replies import distinct_requests, pick_latest
 
 
+def sorted_values(c: Column) -> Column:
+    """Aggregate: the group's values in ascending order, repeats and nulls kept (nulls last)."""
+    kept = F.collect_list(F.struct(c.alias("v")))
+    return F.array_sort(F.transform(kept, lambda s: s["v"]))
+
+
 def group_logs(rpc_logs: DataFrame, request_log: DataFrame) -> DataFrame:
     """Per log reply and block hash: row count and sorted log indexes, repeats kept."""
     rows = good_log_rows(rpc_logs, request_log).where(F.col("block_hash").isNotNull())
     return (rows.groupBy("request_id", F.lower("block_hash").alias("block_hash"))
             .agg(F.first("chain_id").alias("chain_id"), F.count("*").cast("int").alias("n_logs"),
-                 F.array_sort(F.collect_list(hex_to_long("log_index"))).alias("log_indexes")))
+                 sorted_values(hex_to_long("log_index")).alias("log_indexes")))
 
 
 def _index_lists(logs: DataFrame, keys: list[str]) -> DataFrame:
     return (logs.groupBy(*keys)
             .agg(F.count("*").cast("int").alias("n_logs"),
-                 F.array_sort(F.collect_list("log_index")).alias("log_indexes")))
+                 sorted_values(F.col("log_index")).alias("log_indexes")))
 
 
 def assemble_blocks(headers: DataFrame, logs: DataFrame) -> DataFrame:
