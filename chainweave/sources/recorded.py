@@ -68,3 +68,19 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(table_path(root, name))
+
+
+def read_archive(spark: SparkSession, root: str, start: int | None = None, stop: int | None = None,
+                 width: int = 100_000) -> DataFrame:
+    """Archive rows of heights ``start..stop``, pruned to the partitions that can hold them.
+
+    Catalyst cannot derive a ``block_partition`` bound from a height bound,
+    so both predicates are added: the partition bound skips whole folders,
+    the height bound skips row groups by their min/max statistics.
+    """
+    df = read_table(spark, root, "block_archive")
+    if start is not None:
+        df = df.where((F.col("block_partition") >= F.lit(start // width)) & (F.col("block_number") >= F.lit(start)))
+    if stop is not None:
+        df = df.where((F.col("block_partition") <= F.lit(stop // width)) & (F.col("block_number") <= F.lit(stop)))
+    return df
