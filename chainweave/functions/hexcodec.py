@@ -33,19 +33,50 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_pattern(pattern: str) -> str:
+    """A Java regex as a Spark SQL string literal."""
+    return "'" + pattern.replace("\\", "\\\\") + "'"
+
+
+def quantity_sql(name: str) -> str:
+    return f"coalesce({_ident(name)} rlike {_sql_pattern(QUANTITY_PATTERN)}, false)"
+
+
+def hash_sql(name: str) -> str:
+    return f"coalesce({_ident(name)} rlike {_sql_pattern(HASH_PATTERN)}, false)"
+
+
+def address_sql(name: str) -> str:
+    return f"coalesce({_ident(name)} rlike {_sql_pattern(ADDRESS_PATTERN)}, false)"
+
+
+def hex_to_long_sql(name: str) -> str:
+    """SQL text: BIGINT of a hex quantity column; null when absent, malformed or >= 2^63."""
+    d = f"coalesce(nullif(regexp_replace(lower(substring({_ident(name)}, 3, 64)), '^0+', ''), ''), '0')"
+    fits = f"(length({d}) < 16 OR (length({d}) = 16 AND substring({d}, 1, 1) < '8'))"
+    return f"CASE WHEN {quantity_sql(name)} AND {fits} THEN CAST(conv({d}, 16, 10) AS BIGINT) END"
+
+
 def is_quantity(c: Column | str) -> Column:
     """True for a well-formed hex quantity, false otherwise (never null)."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(quantity_sql(c))
     return F.coalesce(c.rlike(QUANTITY_PATTERN), F.lit(False))
 
 
 def is_hash(c: Column | str) -> Column:
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(hash_sql(c))
     return F.coalesce(c.rlike(HASH_PATTERN), F.lit(False))
 
 
 def is_address(c: Column | str) -> Column:
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(address_sql(c))
     return F.coalesce(c.rlike(ADDRESS_PATTERN), F.lit(False))
 
 
@@ -57,7 +88,8 @@ def _significant_digits(c: Column) -> Column:
 
 def hex_to_long(c: Column | str) -> Column:
     """Decode a hex quantity to BIGINT; null when absent, malformed or >= 2^63."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(hex_to_long_sql(c))
     d = _significant_digits(c)
     fits = (F.length(d) < 16) | ((F.length(d) == 16) & (F.substring(d, 1, 1) < "8"))
     return F.when(is_quantity(c) & fits, F.conv(d, 16, 10).cast("bigint"))
@@ -138,5 +170,6 @@ def lower_hex(c: Column | str) -> Column:
 
 def canonical_address(c: Column | str) -> Column:
     """Lower-case 0x form of a 40-digit address; null when it is not one."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN {address_sql(c)} THEN lower({_ident(c)}) END")
     return F.when(is_address(c), F.lower(c))

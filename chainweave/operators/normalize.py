@@ -12,9 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainweave.functions.hexcodec import (
-    ZERO_ADDRESS, ZERO_NONCE, hex_to_decimal, hex_to_long,
-)
+from chainweave.functions.hexcodec import ZERO_ADDRESS, ZERO_NONCE, hex_to_decimal, hex_to_long_sql
 from chainweave.operators.replies import distinct_requests, pick_latest
 
 HEADER_COLUMNS = [
@@ -24,37 +22,48 @@ HEADER_COLUMNS = [
 ]
 
 
-def _hex_bytes(c: str):
+def _hex_bytes_sql(name: str) -> str:
     """Lower-case byte string; '0x' when absent or empty."""
-    low = F.lower(F.col(c))
-    return F.when(low.isNull() | (low == ""), F.lit("0x")).otherwise(low)
+    return f"CASE WHEN `{name}` IS NULL OR `{name}` = '' THEN '0x' ELSE lower(`{name}`) END"
+
+
+def _lower_all_sql(name: str) -> str:
+    return f"transform(coalesce(`{name}`, cast(array() AS array<string>)), x -> lower(x))"
+
+
+def _with_decimals(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Add exact base-10 columns ``out`` decoded from hex columns ``src`` (``{out: src}``)."""
+    return df.withColumns({out: hex_to_decimal(src) for out, src in names.items()})
 
 
 def header_fields(good_rows: DataFrame) -> DataFrame:
     """Normalise every good block reply row (no selection); keeps reply keys."""
-    return good_rows.select(
+    projected = good_rows.selectExpr(
         "request_id", "provider", "fetched_at", "requested_block", "full", "chain_id",
-        F.lower("hash").alias("block_hash"),
-        F.lower("parent_hash").alias("parent_hash"),
-        hex_to_long("number").alias("block_number"),
-        F.lower("miner").alias("author"),
-        F.lower("state_root").alias("state_root"),
-        F.lower("transactions_root").alias("transactions_root"),
-        F.lower("receipts_root").alias("receipts_root"),
-        hex_to_decimal("gas_used").alias("gas_used"),
-        hex_to_decimal("gas_limit").alias("gas_limit"),
-        _hex_bytes("extra_data").alias("extra_data"),
-        F.lower("logs_bloom").alias("logs_bloom"),
-        hex_to_decimal("timestamp").alias("timestamp"),
-        hex_to_decimal("difficulty").alias("difficulty"),
-        F.when(F.col("total_difficulty").isNull(), F.lit("0"))
-        .otherwise(hex_to_decimal("total_difficulty")).alias("total_difficulty"),
-        F.transform(F.coalesce("seal_fields", F.array().cast("array<string>")), lambda x: F.lower(x)).alias("seal_fields"),
-        hex_to_long("size").alias("size"),
-        hex_to_decimal("base_fee_per_gas").alias("base_fee_per_gas"),
-        F.coalesce(F.lower("nonce"), F.lit(ZERO_NONCE)).alias("nonce"),
-        F.transform(F.coalesce("transactions", F.array().cast("array<string>")), lambda x: F.lower(x)).alias("transaction_hashes"),
+        "lower(hash) AS block_hash", "lower(parent_hash) AS parent_hash",
+        f"{hex_to_long_sql('number')} AS block_number",
+        "lower(miner) AS author", "lower(state_root) AS state_root",
+        "lower(transactions_root) AS transactions_root", "lower(receipts_root) AS receipts_root",
+        "gas_used AS __gas_used", "gas_limit AS __gas_limit",
+        f"{_hex_bytes_sql('extra_data')} AS extra_data", "lower(logs_bloom) AS logs_bloom",
+        "timestamp AS __timestamp", "difficulty AS __difficulty", "total_difficulty AS __total_difficulty",
+        f"{_lower_all_sql('seal_fields')} AS seal_fields",
+        f"{hex_to_long_sql('size')} AS size",
+        "base_fee_per_gas AS __base_fee_per_gas",
+        f"coalesce(lower(nonce), '{ZERO_NONCE}') AS nonce",
+        f"{_lower_all_sql('transactions')} AS transaction_hashes",
     )
+    decoded = _with_decimals(projected, {
+        "gas_used": "__gas_used", "gas_limit": "__gas_limit", "timestamp": "__timestamp",
+        "difficulty": "__difficulty", "total_difficulty": "__total_difficulty",
+        "base_fee_per_gas": "__base_fee_per_gas"})
+    decoded = decoded.withColumn(
+        "total_difficulty", F.expr("CASE WHEN __total_difficulty IS NULL THEN '0' ELSE total_difficulty END"))
+    return decoded.select(
+        "request_id", "provider", "fetched_at", "requested_block", "full", "chain_id", "block_hash", "parent_hash",
+        "block_number", "author", "state_root", "transactions_root", "receipts_root", "gas_used", "gas_limit",
+        "extra_data", "logs_bloom", "timestamp", "difficulty", "total_difficulty", "seal_fields", "size",
+        "base_fee_per_gas", "nonce", "transaction_hashes")
 
 
 def normalize_headers(good_rows: DataFrame) -> DataFrame:
@@ -70,33 +79,30 @@ def good_full_transactions(rpc_transactions: DataFrame, good_rows: DataFrame) ->
 
 def transaction_fields(raw: DataFrame) -> DataFrame:
     """Normalise raw transaction rows; keeps reply keys for later selection."""
-    def access_item(it):
-        keys = F.coalesce(it["storage_keys"], F.array().cast("array<string>"))
-        return F.struct(F.lower(it["address"]).alias("address"),
-                        F.transform(keys, lambda k: F.lower(k)).alias("storage_keys"))
-
-    return raw.select(
+    access_list = ("CASE WHEN access_list IS NULL THEN NULL ELSE named_struct('item', transform(access_list, "
+                   "it -> named_struct('address', lower(it.address), 'storage_keys', "
+                   "transform(coalesce(it.storage_keys, cast(array() AS array<string>)), k -> lower(k))))) END")
+    projected = raw.selectExpr(
         "request_id", "provider", "fetched_at", "chain_id",
-        F.lower("hash").alias("hash"),
-        hex_to_long("nonce").alias("nonce"),
-        F.lower("block_hash").alias("block_hash"),
-        hex_to_long("block_number").alias("block_number"),
-        hex_to_long("transaction_index").alias("transaction_index"),
-        F.coalesce(F.lower("from"), F.lit(ZERO_ADDRESS)).alias("from_address"),
-        F.lower("to").alias("to_address"),
-        hex_to_decimal("value").alias("value"),
-        hex_to_decimal("gas_price").alias("gas_price"),
-        hex_to_decimal("gas").alias("gas"),
-        _hex_bytes("input").alias("input"),
-        F.coalesce(hex_to_long("v"), F.lit(0).cast("bigint")).alias("v"),
-        F.coalesce(hex_to_decimal("r"), F.lit("0")).alias("r"),
-        F.coalesce(hex_to_decimal("s"), F.lit("0")).alias("s"),
-        hex_to_long("type").cast("int").alias("transaction_type"),
-        F.when(F.col("access_list").isNotNull(),
-               F.struct(F.transform("access_list", access_item).alias("item"))).alias("access_list"),
-        hex_to_decimal("max_priority_fee_per_gas").alias("max_priority_fee_per_gas"),
-        hex_to_decimal("max_fee_per_gas").alias("max_fee_per_gas"),
+        "lower(hash) AS hash", f"{hex_to_long_sql('nonce')} AS nonce", "lower(block_hash) AS block_hash",
+        f"{hex_to_long_sql('block_number')} AS block_number",
+        f"{hex_to_long_sql('transaction_index')} AS transaction_index",
+        f"coalesce(lower(`from`), '{ZERO_ADDRESS}') AS from_address", "lower(`to`) AS to_address",
+        "value AS __value", "gas_price AS __gas_price", "gas AS __gas",
+        f"{_hex_bytes_sql('input')} AS input",
+        f"coalesce({hex_to_long_sql('v')}, 0L) AS v", "r AS __r", "s AS __s",
+        f"CAST({hex_to_long_sql('type')} AS INT) AS transaction_type",
+        f"{access_list} AS access_list",
+        "max_priority_fee_per_gas AS __max_priority_fee_per_gas", "max_fee_per_gas AS __max_fee_per_gas",
     )
+    decoded = _with_decimals(projected, {
+        "value": "__value", "gas_price": "__gas_price", "gas": "__gas", "r": "__r", "s": "__s",
+        "max_priority_fee_per_gas": "__max_priority_fee_per_gas", "max_fee_per_gas": "__max_fee_per_gas"})
+    decoded = decoded.withColumns({"r": F.expr("coalesce(r, '0')"), "s": F.expr("coalesce(s, '0')")})
+    return decoded.select(
+        "request_id", "provider", "fetched_at", "chain_id", "hash", "nonce", "block_hash", "block_number",
+        "transaction_index", "from_address", "to_address", "value", "gas_price", "gas", "input", "v", "r", "s",
+        "transaction_type", "access_list", "max_priority_fee_per_gas", "max_fee_per_gas")
 
 
 TRANSACTION_COLUMNS = [
@@ -139,19 +145,15 @@ def good_log_rows(rpc_logs: DataFrame, request_log: DataFrame) -> DataFrame:
 
 
 def log_fields(raw: DataFrame) -> DataFrame:
-    return raw.select(
+    return raw.selectExpr(
         "request_id", "provider", "fetched_at", "chain_id",
-        F.lower("address").alias("address"),
-        F.transform(F.coalesce("topics", F.array().cast("array<string>")), lambda t: F.lower(t)).alias("topics"),
-        _hex_bytes("data").alias("data"),
-        F.lower("block_hash").alias("block_hash"),
-        hex_to_long("block_number").alias("block_number"),
-        F.lower("transaction_hash").alias("transaction_hash"),
-        hex_to_long("transaction_index").alias("transaction_index"),
-        hex_to_long("log_index").alias("log_index"),
-        hex_to_long("transaction_log_index").alias("transaction_log_index"),
-        F.col("log_type"),
-        F.col("removed"),
+        "lower(address) AS address", f"{_lower_all_sql('topics')} AS topics",
+        f"{_hex_bytes_sql('data')} AS data", "lower(block_hash) AS block_hash",
+        f"{hex_to_long_sql('block_number')} AS block_number", "lower(transaction_hash) AS transaction_hash",
+        f"{hex_to_long_sql('transaction_index')} AS transaction_index",
+        f"{hex_to_long_sql('log_index')} AS log_index",
+        f"{hex_to_long_sql('transaction_log_index')} AS transaction_log_index",
+        "log_type", "removed",
     )
 
 

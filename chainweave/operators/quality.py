@@ -31,23 +31,28 @@ NETWORK_NAMES = [
 UNKNOWN_NETWORK = "evm-unknown"
 
 
+FAILURE_SQL = "(error_variant IS NOT NULL OR result_null OR deadline_exceeded)"
+
+# Failure classes, first matching rule wins; a null field never matches.
+ERROR_CLASS_SQL = """
+CASE WHEN http_status = 429 THEN 'RateLimitExceeded'
+     WHEN http_status BETWEEN 403 AND 503 OR error_variant = 'Unreachable' THEN 'ServerUnavailable'
+     WHEN http_status = 400 OR rpc_code BETWEEN -32601 AND -32000 THEN 'UnsupportedRequest'
+     WHEN error_variant = 'Decoder' THEN 'Serialization'
+     WHEN error_variant = 'InvalidResponse' THEN 'BadData'
+     WHEN result_null THEN 'DataNotFound'
+     WHEN deadline_exceeded THEN 'Timeout'
+     ELSE 'Unknown' END
+"""
+
+
 def is_failure() -> Column:
-    return (F.col("error_variant").isNotNull() | F.col("result_null") | F.col("deadline_exceeded"))
+    return F.expr(FAILURE_SQL)
 
 
 def error_class() -> Column:
     """Ordered failure classes of a request row."""
-    http, rpc, ev = F.col("http_status"), F.col("rpc_code"), F.col("error_variant")
-    return (
-        F.when(http == 429, "RateLimitExceeded")
-        .when(http.between(403, 503) | (ev == "Unreachable"), "ServerUnavailable")
-        .when((http == 400) | rpc.between(-32601, -32000), "UnsupportedRequest")
-        .when(ev == "Decoder", "Serialization")
-        .when(ev == "InvalidResponse", "BadData")
-        .when(F.col("result_null"), "DataNotFound")
-        .when(F.col("deadline_exceeded"), "Timeout")
-        .otherwise("Unknown")
-    )
+    return F.expr(ERROR_CLASS_SQL)
 
 
 def classified_requests(request_log: DataFrame) -> DataFrame:

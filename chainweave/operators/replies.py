@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainweave.functions.hexcodec import hex_to_long, is_hash, is_quantity
+from chainweave.functions.hexcodec import hash_sql, hex_to_long, quantity_sql
 
 
 def distinct_requests(request_log: DataFrame) -> DataFrame:
@@ -21,10 +21,9 @@ def distinct_requests(request_log: DataFrame) -> DataFrame:
 
 def element_is_valid() -> Column:
     """Whether one block element decodes: hashes are 32 bytes, quantities are hex."""
-    return (
-        is_hash("hash") & is_hash("parent_hash")
-        & is_quantity("number") & is_quantity("gas_used") & is_quantity("timestamp")
-    )
+    checks = [hash_sql("hash"), hash_sql("parent_hash"), quantity_sql("number"), quantity_sql("gas_used"),
+              quantity_sql("timestamp")]
+    return F.expr(" AND ".join(checks))
 
 
 def batch_verdicts(rpc_blocks: DataFrame, request_log: DataFrame) -> DataFrame:
@@ -87,11 +86,12 @@ def pick_latest(df: DataFrame, keys: list[str], order: list[str] = LATEST_ORDER)
     hot key never gathers its copies in one task.
     """
     value_cols = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in value_cols])
+    packed = "struct(" + ", ".join(f"`{c}`" for c in value_cols) + ")"
+    ordering = "struct(" + ", ".join(f"`{c}`" for c in order) + ")"
     return (
         df.groupBy(*keys)
-        .agg(F.max_by(packed, _latest(order)).alias("__row"))
-        .select(*keys, *[F.col(f"__row.{c}").alias(c) for c in value_cols])
+        .agg(F.expr(f"max_by({packed}, {ordering}) AS __row"))
+        .selectExpr(*[f"`{k}`" for k in keys], "__row.*")
     )
 
 

@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.compression.codec": "lz4_raw",
     "spark.ui.enabled": "false",
+    # Do not capture a Python call site for every column expression built.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
