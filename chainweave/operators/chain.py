@@ -136,7 +136,10 @@ def merge_verdicts(window: DataFrame, batch: DataFrame, chains: DataFrame) -> Da
         F.min(F.when(unknown, F.col("block_number"))).alias("d"),
         F.min_by("parent_on_chain", F.when(unknown, F.col("block_number"))).alias("d_parent_known"),
     )
-    breaks = (linked_breaks(batch).groupBy("chain_id").agg(F.count("*").alias("n_breaks")))
+    # A round is bounded (one fetch round per chain), so its continuity is an ordered
+    # window per chain rather than the join form used for whole link sets.
+    breaks = (continuity_breaks(batch, ["chain_id"])
+              .select("chain_id", F.when(F.col("continuous"), 0).otherwise(1).alias("n_breaks")))
     t = (chains.select("chain_id").distinct()
          .join(wb, "chain_id", "left").join(per, "chain_id", "left").join(breaks, "chain_id", "left"))
     head, tail, d = F.col("head"), F.col("tail"), F.col("d")

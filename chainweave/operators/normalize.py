@@ -66,9 +66,22 @@ def header_fields(good_rows: DataFrame) -> DataFrame:
         "base_fee_per_gas", "nonce", "transaction_hashes")
 
 
-def normalize_headers(good_rows: DataFrame) -> DataFrame:
-    """One normalised header per chain and block hash, from the latest good reply."""
-    return pick_latest(header_fields(good_rows), ["chain_id", "block_hash"])
+def _keep(df: DataFrame, keys: list[str], order: list[str], columns: list[str] | None) -> DataFrame:
+    """Project to the keys, the ordering and the wanted columns before a selection shuffle."""
+    if columns is None:
+        return df
+    wanted = list(dict.fromkeys([*keys, *order, *columns]))
+    return df.select(*wanted)
+
+
+def normalize_headers(good_rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One normalised header per chain and block hash, from the latest good reply.
+
+    ``columns`` limits the result to what a caller needs, so unused fields are
+    never decoded or shuffled.
+    """
+    keys, order = ["chain_id", "block_hash"], ["fetched_at", "request_id", "requested_block"]
+    return pick_latest(_keep(header_fields(good_rows), keys, order, columns), keys, order)
 
 
 def good_full_transactions(rpc_transactions: DataFrame, good_rows: DataFrame) -> DataFrame:
@@ -112,10 +125,12 @@ TRANSACTION_COLUMNS = [
 ]
 
 
-def normalize_transactions(rpc_transactions: DataFrame, good_rows: DataFrame) -> DataFrame:
+def normalize_transactions(rpc_transactions: DataFrame, good_rows: DataFrame,
+                           columns: list[str] | None = None) -> DataFrame:
     """One transaction per chain and hash, from the latest good full batch holding it."""
+    keys, order = ["chain_id", "hash"], ["fetched_at", "request_id"]
     fields = transaction_fields(good_full_transactions(rpc_transactions, good_rows))
-    return pick_latest(fields, ["chain_id", "hash"], ["fetched_at", "request_id"])
+    return pick_latest(_keep(fields, keys, order, columns), keys, order)
 
 
 def flatten_access_lists(transactions: DataFrame) -> DataFrame:
@@ -163,7 +178,8 @@ LOG_COLUMNS = [
 ]
 
 
-def normalize_logs(rpc_logs: DataFrame, request_log: DataFrame) -> DataFrame:
+def normalize_logs(rpc_logs: DataFrame, request_log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One log per chain, block hash and log index; pending logs (no block hash) are dropped."""
+    keys, order = ["chain_id", "block_hash", "log_index"], ["fetched_at", "request_id"]
     fields = log_fields(good_log_rows(rpc_logs, request_log).where(F.col("block_hash").isNotNull()))
-    return pick_latest(fields, ["chain_id", "block_hash", "log_index"], ["fetched_at", "request_id"])
+    return pick_latest(_keep(fields, keys, order, columns), keys, order)

@@ -52,16 +52,16 @@ def saved_window(t: Tables) -> DataFrame:
     return snaps.join(latest, ["chain_id", "publish_seq"], "left_semi")
 
 
-def normalized_logs(t: Tables) -> DataFrame:
-    return nz.normalize_logs(t.rpc_logs, t.request_log)
+def normalized_logs(t: Tables, columns: list[str] | None = None) -> DataFrame:
+    return nz.normalize_logs(t.rpc_logs, t.request_log, columns)
 
 
-def normalized_transactions(t: Tables) -> DataFrame:
-    return nz.normalize_transactions(t.rpc_transactions, good_rows(t))
+def normalized_transactions(t: Tables, columns: list[str] | None = None) -> DataFrame:
+    return nz.normalize_transactions(t.rpc_transactions, good_rows(t), columns)
 
 
-def normalized_headers(t: Tables) -> DataFrame:
-    return nz.normalize_headers(good_rows(t))
+def normalized_headers(t: Tables, columns: list[str] | None = None) -> DataFrame:
+    return nz.normalize_headers(good_rows(t), columns)
 
 
 # ---- replies ------------------------------------------------------------------
@@ -149,7 +149,7 @@ def normalize_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_access_lists(spark: SparkSession, root: str) -> DataFrame:
-    return nz.flatten_access_lists(normalized_transactions(Tables(spark, root)))
+    return nz.flatten_access_lists(normalized_transactions(Tables(spark, root), ["access_list"]))
 
 
 def normalize_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -163,17 +163,18 @@ def group_logs(spark: SparkSession, root: str) -> DataFrame:
 
 def assemble_blocks(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    headers = normalized_headers(t).where(F.col("full"))
-    return asm.assemble_blocks(headers, normalized_logs(t))
+    headers = normalized_headers(t, ["block_number", "full"]).where(F.col("full"))
+    return asm.assemble_blocks(headers, normalized_logs(t, []))
 
 
 def transaction_logs(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return asm.transaction_logs(normalized_transactions(t), normalized_logs(t))
+    return asm.transaction_logs(normalized_transactions(t, ["block_hash", "transaction_index"]),
+                                normalized_logs(t, ["transaction_hash"]))
 
 
 def block_value_totals(spark: SparkSession, root: str) -> DataFrame:
-    return asm.block_value_totals(normalized_transactions(Tables(spark, root)))
+    return asm.block_value_totals(normalized_transactions(Tables(spark, root), ["block_hash", "block_number", "value"]))
 
 
 def decode_quantities(spark: SparkSession, root: str) -> DataFrame:
@@ -187,7 +188,7 @@ def canonicalize_hex(spark: SparkSession, root: str) -> DataFrame:
 
 def off_chain_logs(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return asm.off_chain_logs(normalized_logs(t), rp.dedupe_responses(good_rows(t)))
+    return asm.off_chain_logs(normalized_logs(t, ["block_number"]), rp.dedupe_responses(good_rows(t)))
 
 
 # ---- archive -----------------------------------------------------------------------

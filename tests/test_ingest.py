@@ -24,7 +24,7 @@ def links(df):
 
 def test_backfill_writes_consecutive_chain_and_rerun_adds_nothing(spark, small, scratch):
     store = f"{scratch}/store"
-    commits = ingest.backfill(spark, small, store)
+    commits, blocks = ingest.backfill(spark, small, store)
     chosen = reports.chosen_links(Tables(spark, small)).collect()
     resolved = ingest.resolved_chain(spark, store)
     assert resolved.count() == len(chosen)
@@ -35,7 +35,8 @@ def test_backfill_writes_consecutive_chain_and_rerun_adds_nothing(spark, small,
     assert window.groupBy("chain_id").count().where("count > 200").count() == 0
     before = links(resolved)
     again = ingest.backfill(spark, small, store)
-    assert again.count() == 0
+    assert again.commits.count() == 0
+    assert again.blocks.count() == blocks.count()
     assert links(ingest.resolved_chain(spark, store)) == before
 
 
