@@ -83,7 +83,7 @@ def test_crash_before_each_write_then_restart(spark, small, scratch, monkeypatch
     store = copy_store(spark, small, f"{scratch}/store")
     real = getattr(ingest, crash_at)
 
-    def crash(df, root):
+    def crash(df, root, **_):
         raise RuntimeError("lost before this write")  # made-up failure for the test
 
     monkeypatch.setattr(ingest, crash_at, crash)
