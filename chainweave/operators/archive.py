@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainweave.functions.payloads import count_entries, decode_blocks
+from chainweave.operators.chain import per_chain
 
 
 def committed_rows(archive: DataFrame, publish_log: DataFrame) -> DataFrame:
@@ -25,17 +26,25 @@ def committed_rows(archive: DataFrame, publish_log: DataFrame) -> DataFrame:
     return archive.join(commits, ["chain_id", "publish_seq"], "left_semi")
 
 
-def batch_cutoffs(publish_log: DataFrame) -> DataFrame:
+def batch_cutoffs(publish_log: DataFrame, bucket: int = 65_536) -> DataFrame:
     """Per commit: the lowest ``first_block`` of any later commit of its chain.
 
     A row of this batch at height h survives only while h is below that
-    cutoff. The window runs over commit records only.
+    cutoff. The suffix minimum is taken in two levels so that no task holds a
+    whole chain's commit history: inside buckets of ``bucket`` consecutive
+    sequence numbers, and across the buckets' own minimums (a table of one row
+    per bucket).
     """
-    later = Window.partitionBy("chain_id").orderBy("publish_seq").rowsBetween(1, Window.unboundedFollowing)
-    return publish_log.select(
-        "chain_id", "publish_seq",
-        F.min("first_block").over(later).alias("cutoff"),
-    )
+    pl = publish_log.select("chain_id", "publish_seq", "first_block",
+                            F.floor(F.col("publish_seq") / F.lit(bucket)).alias("__b"))
+    later_in_bucket = (Window.partitionBy("chain_id", "__b").orderBy("publish_seq")
+                       .rowsBetween(1, Window.unboundedFollowing))
+    inside = pl.withColumn("__in", F.min("first_block").over(later_in_bucket))
+    per_bucket = pl.groupBy("chain_id", "__b").agg(F.min("first_block").alias("__m"))
+    later_buckets = Window.partitionBy("chain_id").orderBy("__b").rowsBetween(1, Window.unboundedFollowing)
+    across = per_bucket.select("chain_id", "__b", F.min("__m").over(later_buckets).alias("__after"))
+    return (inside.join(across, ["chain_id", "__b"])
+            .select("chain_id", "publish_seq", F.least("__in", "__after").alias("cutoff")))
 
 
 def canonical_chain(archive: DataFrame, publish_log: DataFrame) -> DataFrame:
@@ -95,10 +104,10 @@ def archive_gaps(canonical: DataFrame) -> DataFrame:
     succ = h.select("chain_id", (F.col("block_number") - 1).alias("block_number"))
     pred = h.select("chain_id", (F.col("block_number") + 1).alias("block_number"))
     bounds = h.groupBy("chain_id").agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi"))
-    starts = (h.join(succ, ["chain_id", "block_number"], "left_anti").join(bounds, "chain_id")
+    starts = (h.join(succ, ["chain_id", "block_number"], "left_anti").join(per_chain(bounds), "chain_id")
               .where(F.col("block_number") < F.col("hi"))
               .select("chain_id", (F.col("block_number") + 1).alias("gap_start")))
-    ends = (h.join(pred, ["chain_id", "block_number"], "left_anti").join(bounds, "chain_id")
+    ends = (h.join(pred, ["chain_id", "block_number"], "left_anti").join(per_chain(bounds), "chain_id")
             .where(F.col("block_number") > F.col("lo"))
             .select("chain_id", (F.col("block_number") - 1).alias("gap_end")))
     s = starts.withColumn("pos", F.row_number().over(Window.partitionBy("chain_id").orderBy("gap_start")))

@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 DEFAULT_WINDOW = 200  # links kept per chain: the deepest reorg that can be repaired
 
 
+def per_chain(summary: DataFrame) -> DataFrame:
+    """Mark a table of at most one row per chain for broadcast.
+
+    Its size is bounded by the number of chains, not by the data, and joining
+    it by ``chain_id`` alone without a broadcast would send every row of a hot
+    chain to one task.
+    """
+    return F.broadcast(summary)
+
+
 def to_links(df: DataFrame, number: str = "block_number", hash_: str = "block_hash",
              parent: str = "parent_hash", chain: str = "chain_id") -> DataFrame:
     """Project any block table to links, naming its columns."""
@@ -65,7 +75,7 @@ def linked_breaks(links: DataFrame) -> DataFrame:
            .where("__n > 1").select("chain_id", "block_number"))
     below = links.select("chain_id", (F.col("block_number") + 1).alias("block_number"),
                          F.lower("block_hash").alias("__below_hash"))
-    checked = (links.join(lows, "chain_id")
+    checked = (links.join(per_chain(lows), "chain_id")
                .join(below, ["chain_id", "block_number"], "left")
                .where((F.col("block_number") > F.col("__low")) &
                       ~F.coalesce(F.lower("parent_hash") == F.col("__below_hash"), F.lit(False)))
@@ -128,7 +138,7 @@ def merge_verdicts(window: DataFrame, batch: DataFrame, chains: DataFrame) -> Da
     """
     wb = window.groupBy("chain_id").agg(F.min("block_number").alias("tail"), F.max("block_number").alias("head"),
                                         F.count("*").alias("w_links"))
-    flagged = match_chain(batch, window).join(wb, "chain_id", "left")
+    flagged = match_chain(batch, window).join(per_chain(wb), "chain_id", "left")
     unknown = (F.col("block_number") >= F.col("tail")) & ~F.col("on_chain")
     per = flagged.groupBy("chain_id").agg(
         F.min("block_number").alias("first"), F.max("block_number").alias("last"),
@@ -162,12 +172,12 @@ def apply_merge(window: DataFrame, batch: DataFrame, verdicts: DataFrame, k: int
     """Next window per chain: Ok extends above head and trims to K; Reorg(d) cuts heights >= d."""
     wb = window.groupBy("chain_id").agg(F.max("block_number").alias("__head"))
     v = verdicts.select("chain_id", "verdict", F.col("height").alias("__d"))
-    kept = (window.select("chain_id", "block_number", "block_hash").join(v, "chain_id", "left")
+    kept = (window.select("chain_id", "block_number", "block_hash").join(per_chain(v), "chain_id", "left")
             .where(~F.coalesce((F.col("verdict") == "Reorg") & (F.col("block_number") >= F.col("__d")), F.lit(False)))
             .select("chain_id", "block_number", "block_hash"))
     added = (batch.select("chain_id", "block_number", F.lower("block_hash").alias("block_hash"))
-             .join(v.where(F.col("verdict") == "Ok"), "chain_id")
-             .join(wb, "chain_id", "left")
+             .join(per_chain(v.where(F.col("verdict") == "Ok")), "chain_id")
+             .join(per_chain(wb), "chain_id", "left")
              .where(F.col("__head").isNull() | (F.col("block_number") > F.col("__head")))
              .select("chain_id", "block_number", "block_hash"))
     merged = kept.unionByName(added)

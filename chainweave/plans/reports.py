@@ -273,7 +273,7 @@ def checkpoint_consistency(spark: SparkSession, root: str) -> DataFrame:
     w = saved_window(t)
     c = canonical(t).select("chain_id", "block_number", F.col("hash").alias("__c"))
     head = w.groupBy("chain_id").agg(F.max("block_number").alias("head"))
-    j = w.join(c, ["chain_id", "block_number"], "left").join(head, "chain_id")
+    j = w.join(c, ["chain_id", "block_number"], "left").join(ch.per_chain(head), "chain_id")
     match = F.coalesce(F.lower("block_hash") == F.lower("__c"), F.lit(False))
     return (j.groupBy("chain_id", "head").agg(
         F.count("*").alias("n_links"), F.count_if(match).alias("n_matching"),
@@ -291,7 +291,7 @@ def match_chain(spark: SparkSession, root: str) -> DataFrame:
 def first_round(t: Tables, window: DataFrame, size: int = 5) -> DataFrame:
     """Chosen blocks at heights head + 1 .. head + size of each chain's window."""
     heads = window.groupBy("chain_id").agg(F.max("block_number").alias("__head"))
-    return (chosen_links(t).join(heads, "chain_id")
+    return (chosen_links(t).join(ch.per_chain(heads), "chain_id")
             .where((F.col("block_number") > F.col("__head")) & (F.col("block_number") <= F.col("__head") + size))
             .drop("__head"))
 

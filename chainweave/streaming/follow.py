@@ -50,7 +50,7 @@ def follow_step(spark: SparkSession, batch: DataFrame, epoch: int, store_root: s
     tails = ingest.latest_window(spark, store_root).groupBy("chain_id").agg(F.min("block_number").alias("__tail"))
 
     def above_tail(df: DataFrame, height) -> DataFrame:
-        return (df.join(tails, "chain_id", "left")
+        return (df.join(ch.per_chain(tails), "chain_id", "left")
                 .where(F.col("__tail").isNull() | height.isNull() | (height >= F.col("__tail"))).drop("__tail"))
 
     target = state.new_attempt(epoch)

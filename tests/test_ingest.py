@@ -118,3 +118,20 @@ def test_upsert_equals_canonical_and_is_idempotent(spark, small, scratch):
     for (seq,) in sorted(t.publish_log.select("publish_seq").collect()):
         upsert.upsert_canonical(spark, step_table, t.block_archive, t.publish_log.where(F.col("publish_seq") <= seq))
     assert links(upsert.read_table(spark, step_table)[0]) == want
+
+
+def test_recover_from_headers_rolls_back_and_republishes(spark, small, scratch):
+    store = copy_store(spark, small, f"{scratch}/store")
+    forks = {r.chain_id: r.fork_height for r in reports.recover_fork(spark, small).collect()}
+    before = {(r.chain_id, r.block_number): r.hash for r in ingest.resolved_chain(spark, store).collect()}
+    commits = ingest.recover(spark, small, store)
+    assert {r.chain_id for r in commits.collect()} == set(forks)
+    after = {(r.chain_id, r.block_number): (r.hash, r.parent_hash) for r in ingest.resolved_chain(spark, store).collect()}
+    chosen = {(r.chain_id, r.block_number): r.block_hash for r in reports.chosen_links(Tables(spark, small)).collect()}
+    for (c, n), (x, p) in after.items():
+        if c in forks and n >= forks[c]:
+            assert x == chosen[(c, n)]
+        elif (c, n) in before:
+            assert x == before[(c, n)]
+        if (c, n - 1) in after:
+            assert p == after[(c, n - 1)][0]
