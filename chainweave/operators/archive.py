@@ -116,10 +116,25 @@ def archive_gaps(canonical: DataFrame) -> DataFrame:
             .select("chain_id", "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start") + 1).alias("n_missing")))
 
 
+def previous_commit_last_block(publish_log: DataFrame, bucket: int = 65_536) -> DataFrame:
+    """Each commit record with ``prev_last``: the last block of the chain's previous commit.
+
+    Two levels, like ``batch_cutoffs``: a lag inside buckets of sequence
+    numbers, and for a bucket's first commit the last commit of the nearest
+    earlier bucket, looked up in a table of one row per bucket.
+    """
+    pl = publish_log.withColumn("__b", F.floor(F.col("publish_seq") / F.lit(bucket)))
+    inside = pl.withColumn("__in", F.lag("last_block").over(Window.partitionBy("chain_id", "__b").orderBy("publish_seq")))
+    per_bucket = pl.groupBy("chain_id", "__b").agg(F.max_by("last_block", "publish_seq").alias("__tail"))
+    before = per_bucket.select("chain_id", "__b", F.lag("__tail").over(
+        Window.partitionBy("chain_id").orderBy("__b")).alias("__before"))
+    return (inside.join(before, ["chain_id", "__b"])
+            .withColumn("prev_last", F.coalesce("__in", "__before")).drop("__b", "__in", "__before"))
+
+
 def reorg_history(publish_log: DataFrame, committed: DataFrame) -> DataFrame:
     """Every rollback in the commit history: fork height, depth, changed heights."""
-    prev = Window.partitionBy("chain_id").orderBy("publish_seq")
-    pl = publish_log.withColumn("prev_last", F.lag("last_block").over(prev))
+    pl = previous_commit_last_block(publish_log)
     rb = (pl.where(F.col("first_block") <= F.col("prev_last"))
           .select("chain_id", "publish_seq", F.col("first_block").alias("fork_height"),
                   (F.col("prev_last") - F.col("first_block") + 1).alias("depth"),

@@ -99,3 +99,27 @@ def test_gaps(spark):
     archive, log = _archive_rows(spark, [(1, 0, 3, "main", True), (2, 7, 8, "main", True), (3, 12, 12, "main", True)])
     gaps = {(r.gap_start, r.gap_end, r.n_missing) for r in arc.archive_gaps(arc.canonical_chain(archive, log)).collect()}
     assert gaps == {(4, 6, 3), (9, 11, 3)}
+
+
+def test_two_level_windows_match_plain_windows(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(3)
+    rows, seq = [], 0
+    for chain in (1, 2):
+        for _ in range(40):
+            seq += rnd.randint(1, 3)
+            first = rnd.randint(0, 60)
+            rows.append((seq, chain, first, first + rnd.randint(0, 9), 1, 1.0, None))
+    log = spark.createDataFrame(rows, PUBLISH_LOG)
+    plain_cut = log.select("chain_id", "publish_seq", F.min("first_block").over(
+        Window.partitionBy("chain_id").orderBy("publish_seq").rowsBetween(1, Window.unboundedFollowing)).alias("cutoff"))
+    plain_prev = log.select("chain_id", "publish_seq", F.lag("last_block").over(
+        Window.partitionBy("chain_id").orderBy("publish_seq")).alias("prev_last"))
+    for bucket in (1, 2, 5, 1000):
+        assert sorted(arc.batch_cutoffs(log, bucket).collect()) == sorted(plain_cut.collect())
+        got = arc.previous_commit_last_block(log, bucket).select("chain_id", "publish_seq", "prev_last")
+        assert sorted(got.collect()) == sorted(plain_prev.collect())
