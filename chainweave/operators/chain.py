@@ -182,3 +182,42 @@ def apply_merge(window: DataFrame, batch: DataFrame, verdicts: DataFrame, k: int
              .select("chain_id", "block_number", "block_hash"))
     merged = kept.unionByName(added)
     return rebuild_parents(retain_tail(merged, k))
+
+
+def pending_ranges(chains: DataFrame, checkpoint_heads: DataFrame, chain_heads: DataFrame,
+                   start: int = 0, stop: int | None = None) -> DataFrame:
+    """Heights still to fetch per chain: checkpoint head + 1 (else ``start``) up to min(stop, chain head).
+
+    A checkpoint head below ``start`` is an error, raised inside the job.
+    """
+    from_block = (F.when(F.col("ck_head").isNull(), F.lit(start))
+                  .when(F.col("ck_head") < start,
+                        F.raise_error(F.lit("checkpoint head is below the start height")).cast("bigint"))
+                  .otherwise(F.col("ck_head") + 1))
+    to_block = F.col("chain_head") if stop is None else F.least(F.col("chain_head"), F.lit(stop))
+    res = (chains.select("chain_id").distinct()
+           .join(per_chain(checkpoint_heads.select("chain_id", "ck_head")), "chain_id", "left")
+           .join(per_chain(chain_heads.select("chain_id", "chain_head")), "chain_id", "left")
+           .select("chain_id", from_block.cast("bigint").alias("from_block"), to_block.cast("bigint").alias("to_block")))
+    return res.withColumn("n_pending", F.greatest(F.col("to_block") - F.col("from_block") + 1, F.lit(0)).cast("bigint"))
+
+
+def fetch_slices(pending: DataFrame, batch: int = 5, task_limit: int = 30) -> DataFrame:
+    """Half-open request slices of ``batch`` heights, ``task_limit`` slices per round.
+
+    Rounds are generated first and spread over tasks; each round then expands
+    to its slices, so a chain with a long backlog is not expanded in one task.
+    """
+    pending = pending.where(F.col("n_pending") > 0)
+    n_slices = F.ceil(F.col("n_pending") / F.lit(batch)).cast("bigint")
+    rounds = pending.select("chain_id", "from_block", "to_block", n_slices.alias("n_slices"),
+                            F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                 ((n_slices - 1) / task_limit).cast("bigint"))).alias("round"))
+    rounds = rounds.repartition("chain_id", "round")
+    first = F.col("round") * task_limit
+    last = F.least(first + task_limit - 1, F.col("n_slices") - 1)
+    slices = rounds.select("chain_id", "from_block", "to_block", "round",
+                           F.explode(F.sequence(first, last)).alias("slice_index"))
+    a = F.col("from_block") + F.col("slice_index") * batch
+    return slices.select("chain_id", "slice_index", a.alias("slice_start"),
+                         F.least(a + batch, F.col("to_block") + 1).alias("slice_end"), "round")

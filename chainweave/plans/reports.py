@@ -328,37 +328,16 @@ def recover_fork(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pending_blocks(spark: SparkSession, root: str, start: int = 0, stop: int | None = None) -> DataFrame:
+    """Per chain of the request log: heights still to fetch after the latest committed window."""
     t = Tables(spark, root)
     ck = saved_window(t).groupBy("chain_id").agg(F.max("block_number").alias("ck_head"))
-    chains = rp.distinct_requests(t.request_log).select("chain_id").distinct()
-    heads = ql.chain_heads(t.request_log)
-    from_block = F.when(F.col("ck_head").isNull(), F.lit(start)).when(
-        F.col("ck_head") < start, F.raise_error(F.lit("checkpoint head is below the start height")).cast("bigint")
-    ).otherwise(F.col("ck_head") + 1)
-    to_block = F.col("chain_head") if stop is None else F.least(F.col("chain_head"), F.lit(stop))
-    res = (chains.join(ck, "chain_id", "left").join(heads, "chain_id", "left")
-           .select("chain_id", from_block.cast("bigint").alias("from_block"), to_block.cast("bigint").alias("to_block")))
-    return res.withColumn("n_pending", F.greatest(F.col("to_block") - F.col("from_block") + 1, F.lit(0)).cast("bigint"))
+    chains = rp.distinct_requests(t.request_log).select("chain_id")
+    return ch.pending_ranges(chains, ck, ql.chain_heads(t.request_log), start, stop)
 
 
 def plan_fetch_slices(spark: SparkSession, root: str, batch: int = 5, task_limit: int = 30) -> DataFrame:
-    """Half-open request slices of ``batch`` heights, ``task_limit`` slices per round.
-
-    Rounds are generated first and spread over tasks; each round then expands
-    to its slices, so a chain with a long backlog is not expanded in one task.
-    """
-    pending = pending_blocks(spark, root).where(F.col("n_pending") > 0)
-    n_slices = F.ceil(F.col("n_pending") / F.lit(batch)).cast("bigint")
-    rounds = pending.select("chain_id", "from_block", "to_block", n_slices.alias("n_slices"),
-                            F.explode(F.sequence(F.lit(0).cast("bigint"), ((n_slices - 1) / task_limit).cast("bigint"))).alias("round"))
-    rounds = rounds.repartition("chain_id", "round")
-    first = F.col("round") * task_limit
-    last = F.least(first + task_limit - 1, F.col("n_slices") - 1)
-    slices = rounds.select("chain_id", "from_block", "to_block", "round",
-                           F.explode(F.sequence(first, last)).alias("slice_index"))
-    a = F.col("from_block") + F.col("slice_index") * batch
-    return slices.select("chain_id", "slice_index", a.alias("slice_start"),
-                         F.least(a + batch, F.col("to_block") + 1).alias("slice_end"), "round")
+    """Request slices and rounds for the pending heights of every chain."""
+    return ch.fetch_slices(pending_blocks(spark, root), batch, task_limit)
 
 
 # ---- provider health -------------------------------------------------------------------
