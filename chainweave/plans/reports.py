@@ -296,17 +296,27 @@ def first_round(t: Tables, window: DataFrame, size: int = 5) -> DataFrame:
             .drop("__head"))
 
 
+def window_and_round(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The committed window and the first resumed round, each materialised once.
+
+    Both are small by construction (at most K links and one round per chain)
+    and feed several branches of the merge plans, so they are checkpointed
+    rather than recomputed in every branch.
+    """
+    w = saved_window(t).select("chain_id", "block_number", "block_hash", "parent_hash").checkpoint(eager=True)
+    return w, first_round(t, w).checkpoint(eager=True)
+
+
 def merge_verdict(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    w = saved_window(t)
-    return ch.merge_verdicts(w, first_round(t, w), t.saved_links.select("chain_id"))
+    w, batch = window_and_round(t)
+    return ch.merge_verdicts(w, batch, t.saved_links.select("chain_id"))
 
 
 def apply_merge(spark: SparkSession, root: str, k: int = ch.DEFAULT_WINDOW) -> DataFrame:
     t = Tables(spark, root)
-    w = saved_window(t)
-    batch = first_round(t, w)
-    verdicts = ch.merge_verdicts(w, batch, t.saved_links.select("chain_id"))
+    w, batch = window_and_round(t)
+    verdicts = ch.merge_verdicts(w, batch, t.saved_links.select("chain_id")).checkpoint(eager=True)
     return ch.apply_merge(w, batch, verdicts, k)
 
 

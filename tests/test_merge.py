@@ -121,3 +121,32 @@ def test_random_forks_agree(spark):
     for i, rng, b in cases:
         window = {n: x for _, n, x, _ in window_rows(i, rng)}
         assert got[i] == reorgs.merge(window, b), i
+
+
+def test_reports_agree_with_python_merge_on_tables(spark, data_dir):
+    from chainweave.plans import reports
+    from chainweave.sources.recorded import Tables
+
+    for name in ("sf0.001", "odd"):
+        root = f"{data_dir}/{name}"
+        t = Tables(spark, root)
+        window = {}
+        for r in reports.load_checkpoint(spark, root).collect():
+            window.setdefault(r.chain_id, {})[r.block_number] = r.block_hash.lower()
+        chosen = {}
+        for r in reports.chosen_links(t).collect():
+            chosen.setdefault(r.chain_id, []).append((r.block_number, r.block_hash, r.parent_hash))
+        verdicts = {r.chain_id: (r.verdict, r.height) for r in reports.merge_verdict(spark, root).collect()}
+        after = {}
+        for r in reports.apply_merge(spark, root).collect():
+            after.setdefault(r.chain_id, {})[r.block_number] = (r.block_hash, r.parent_hash)
+        for chain in {r.chain_id for r in t.saved_links.select("chain_id").distinct().collect()}:
+            w = window.get(chain, {})
+            head = max(w) if w else None
+            batch = sorted(b for b in chosen.get(chain, []) if head is not None and head < b[0] <= head + 5)
+            assert verdicts[chain] == reorgs.merge(w, batch), (name, chain)
+            nxt, _ = reorgs.apply(w, batch, *verdicts[chain], 200)
+            got = after.get(chain, {})
+            assert {n: x for n, (x, _) in got.items()} == nxt, (name, chain)
+            for n, (_, p) in got.items():
+                assert p == got.get(n - 1, ("",))[0]
