@@ -155,11 +155,13 @@ def served_log_requests(request_log: DataFrame) -> DataFrame:
 
 
 def good_log_rows(rpc_logs: DataFrame, request_log: DataFrame) -> DataFrame:
+    """Log rows of served log requests."""
     reqs = served_log_requests(request_log).select("request_id")
     return rpc_logs.join(reqs, "request_id", "left_semi")
 
 
 def log_fields(raw: DataFrame) -> DataFrame:
+    """Typed log fields of raw log rows; keeps reply keys for later selection."""
     return raw.selectExpr(
         "request_id", "provider", "fetched_at", "chain_id",
         "lower(address) AS address", f"{_lower_all_sql('topics')} AS topics",

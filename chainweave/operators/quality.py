@@ -47,6 +47,7 @@ CASE WHEN http_status = 429 THEN 'RateLimitExceeded'
 
 
 def is_failure() -> Column:
+    """True for a request that failed: an error, a null reply or a missed deadline."""
     return F.expr(FAILURE_SQL)
 
 
@@ -65,11 +66,13 @@ def classified_requests(request_log: DataFrame) -> DataFrame:
 
 
 def classify_failures(request_log: DataFrame) -> DataFrame:
+    """Failed distinct requests with their error class."""
     return (classified_requests(request_log).where("failed")
             .select("request_id", "provider", "chain_id", "method", F.col("status").alias("error_class")))
 
 
 def request_counts(request_log: DataFrame) -> DataFrame:
+    """Distinct requests per provider, method, node type and status."""
     return (classified_requests(request_log)
             .groupBy("provider", "method", "node_type", "status")
             .agg(F.count("*").alias("n_requests")))
@@ -105,6 +108,7 @@ def latency_quantiles(request_log: DataFrame, accuracy: int = 10000) -> DataFram
 
 
 def provider_capabilities(providers: DataFrame, request_log: DataFrame) -> DataFrame:
+    """Per configured provider: served blocks (light), logs (archive), its chain id, and usability."""
     served = classified_requests(request_log).where(~F.col("failed"))
     caps = served.groupBy("provider").agg(
         F.bool_or(F.col("method") == "eth_getBlockByNumber").alias("light"),
@@ -120,6 +124,7 @@ def provider_capabilities(providers: DataFrame, request_log: DataFrame) -> DataF
 
 
 def chain_id_agreement(providers: DataFrame, request_log: DataFrame) -> DataFrame:
+    """Per chain: usable providers, the ids they report, agreement, and providers reporting another id."""
     caps = provider_capabilities(providers, request_log)
     served = classified_requests(request_log).where(~F.col("failed") & (F.col("method") == "eth_chainId"))
     reported = (served.select("provider", hex_to_long("result_hex").alias("reported_id"))
@@ -137,6 +142,7 @@ def chain_id_agreement(providers: DataFrame, request_log: DataFrame) -> DataFram
 
 
 def provider_error_rates(request_log: DataFrame) -> DataFrame:
+    """Per provider and method: failures, rate, commonest class (ties alphabetical) and mean latency."""
     reqs = classified_requests(request_log)
     per = reqs.groupBy("provider", "method").agg(
         F.count("*").alias("n_requests"),
@@ -160,6 +166,7 @@ def chain_heads(request_log: DataFrame) -> DataFrame:
 
 
 def provider_lag(providers: DataFrame, request_log: DataFrame, good_rows: DataFrame) -> DataFrame:
+    """Per configured provider: highest served height, chain head, lag and null replies."""
     served = (good_rows.where(F.col("full")).groupBy("provider")
               .agg(F.max("block_number").alias("served_head")))
     nulls = (distinct_requests(request_log).where(F.col("result_null"))
@@ -173,6 +180,7 @@ def provider_lag(providers: DataFrame, request_log: DataFrame, good_rows: DataFr
 
 
 def ingest_progress(request_log: DataFrame, good_rows: DataFrame, publish_log: DataFrame) -> DataFrame:
+    """Per chain: start, head, downloaded and published heights and totals; absent sources give nulls."""
     downloads = (good_rows.where(F.col("full")).groupBy("chain_id")
                  .agg(F.max("block_number").alias("last_downloaded"), F.count("*").alias("downloaded_blocks")))
     publishes = publish_log.groupBy("chain_id").agg(
