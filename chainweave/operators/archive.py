@@ -235,3 +235,15 @@ def canonical_logs(canonical: DataFrame) -> DataFrame:
         F.get(F.col("l.topics"), 0).alias("topic0"),
         F.size("l.topics").cast("int").alias("n_topics"), "block_partition",
     )
+
+
+def transaction_type_mix(canonical: DataFrame) -> DataFrame:
+    """Transactions per chain, archive partition and type on the resolved chain (type null when absent)."""
+    decoded = canonical.select("chain_id", "block_partition",
+                               decode_blocks(F.col("block_data"), ("transactions",)).alias("b"))
+    types = decoded.select("chain_id", "block_partition",
+                           F.explode(F.transform("b.transactions", lambda t: t["transaction_type"])).alias("transaction_type"))
+    counts = types.groupBy("chain_id", "block_partition", "transaction_type").agg(F.count("*").alias("n_transactions"))
+    totals = counts.groupBy("chain_id", "block_partition").agg(F.sum("n_transactions").alias("__total"))
+    return (counts.join(totals, ["chain_id", "block_partition"])
+            .withColumn("share", F.col("n_transactions") / F.col("__total")).drop("__total"))

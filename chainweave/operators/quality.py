@@ -238,3 +238,18 @@ def audit_providers(providers: DataFrame, log_expectations: DataFrame, request_l
                     F.coalesce("n_checked", zero).alias("n_checked"),
                     F.coalesce(F.col("n_mismatched").cast("bigint"), zero).alias("n_mismatched"),
                     (F.coalesce("served_logs", F.lit(False)) & (F.coalesce("n_mismatched", zero) == 0)).alias("accepted")))
+
+
+def provider_health_by_hour(request_log: DataFrame) -> DataFrame:
+    """Per provider, method and started hour: requests, failures, failure rate and mean latency.
+
+    ``hour`` is the hour's start in epoch seconds, so it does not depend on the
+    session time zone.
+    """
+    hour = F.expr("CAST(floor(unix_micros(started_at) / 3600000000) * 3600 AS BIGINT)")
+    reqs = classified_requests(request_log).withColumn("hour", hour)
+    return (reqs.groupBy("provider", "method", "hour")
+            .agg(F.count("*").alias("n_requests"), F.count_if("failed").cast("bigint").alias("n_failures"),
+                 F.avg("duration_s").alias("mean_duration_s"))
+            .select("provider", "method", "hour", "n_requests", "n_failures",
+                    (F.col("n_failures") / F.col("n_requests")).alias("failure_rate"), "mean_duration_s"))

@@ -421,6 +421,14 @@ FROM rb
 """
 
 
+PROVIDER_HEALTH_BY_HOUR_SQL = _with(FAILURE_CTE) + """
+SELECT provider, method, (epoch_us(started_at) // 3600000000) * 3600 AS hour, count(*) AS n_requests,
+       count(*) FILTER (WHERE failed) AS n_failures,
+       (count(*) FILTER (WHERE failed))::DOUBLE / count(*) AS failure_rate, avg(duration_s) AS mean_duration_s
+FROM cls GROUP BY ALL
+"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Job name to reference SQL."""
     return {
@@ -461,4 +469,5 @@ def oracle_statements() -> dict[str, str]:
         "off_chain_logs": OFF_CHAIN_LOGS_SQL,
         "canonicalize_hex": CANONICALIZE_HEX_SQL,
         "reorg_history": REORG_HISTORY_SQL,
+        "provider_health_by_hour": PROVIDER_HEALTH_BY_HOUR_SQL,
     }

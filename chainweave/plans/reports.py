@@ -499,3 +499,13 @@ def canonical_logs_table(spark: SparkSession, root: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'canonical-logs')}/canonical_logs.parquet"
     arc.canonical_logs(canonical(Tables(spark, root))).write.partitionBy("block_partition").parquet(path)
     return spark.read.parquet(path).drop("block_partition")
+
+
+def provider_health_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly request volume, failures and latency per provider and method, to spot degrading endpoints."""
+    return ql.provider_health_by_hour(Tables(spark, root).request_log)
+
+
+def transaction_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each transaction type per chain and archive partition of the resolved chain."""
+    return arc.transaction_type_mix(canonical(Tables(spark, root)))

@@ -123,3 +123,17 @@ def test_two_level_windows_match_plain_windows(spark):
         assert sorted(arc.batch_cutoffs(log, bucket).collect()) == sorted(plain_cut.collect())
         got = arc.previous_commit_last_block(log, bucket).select("chain_id", "publish_seq", "prev_last")
         assert sorted(got.collect()) == sorted(plain_prev.collect())
+
+
+def test_transaction_type_mix(spark, small):
+    rows = canonical_rows(small)
+    counts = defaultdict(int)
+    for r in rows:
+        for tx in r["block"]["transactions"]:
+            counts[(r["chain_id"], r["block_partition"], tx["transaction_type"])] += 1
+    got = {(r.chain_id, r.block_partition, r.transaction_type): (r.n_transactions, r.share)
+           for r in reports.transaction_type_mix(spark, small).collect()}
+    assert {k: v[0] for k, v in got.items()} == dict(counts)
+    for (c, p, _), (n, share) in got.items():
+        total = sum(v for (c2, p2, _), v in counts.items() if (c2, p2) == (c, p))
+        assert abs(share - n / total) < 1e-12
