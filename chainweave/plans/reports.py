@@ -19,6 +19,7 @@ from chainweave.operators import chain as ch
 from chainweave.operators import normalize as nz
 from chainweave.operators import quality as ql
 from chainweave.operators import replies as rp
+from chainweave.session import materialize
 from chainweave.sources.recorded import Tables, height_between
 
 # ---- shared building blocks --------------------------------------------------
@@ -349,8 +350,8 @@ def window_and_round(t: Tables) -> tuple[DataFrame, DataFrame]:
     and feed several branches of the merge plans, so they are checkpointed
     rather than recomputed in every branch.
     """
-    w = saved_window(t).select("chain_id", "block_number", "block_hash", "parent_hash").checkpoint(eager=True)
-    return w, first_round(t, w).checkpoint(eager=True)
+    w = materialize(saved_window(t).select("chain_id", "block_number", "block_hash", "parent_hash"))
+    return w, materialize(first_round(t, w))
 
 
 def merge_verdict(spark: SparkSession, root: str) -> DataFrame:
@@ -364,7 +365,7 @@ def apply_merge(spark: SparkSession, root: str, k: int = ch.DEFAULT_WINDOW) -> D
     """The next window per chain after applying the merge verdict of the first resumed round."""
     t = Tables(spark, root)
     w, batch = window_and_round(t)
-    verdicts = ch.merge_verdicts(w, batch, t.saved_links.select("chain_id")).checkpoint(eager=True)
+    verdicts = materialize(ch.merge_verdicts(w, batch, t.saved_links.select("chain_id")))
     return ch.apply_merge(w, batch, verdicts, k)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from chainweave import schemas
 from chainweave.operators.archive import batch_cutoffs
+from chainweave.session import materialize
 
 ROW_COLUMNS = ["chain_id", "block_number", "hash", "parent_hash", "block_partition", "publish_seq"]
 ROWS_SCHEMA = "chain_id bigint, block_number bigint, hash string, parent_hash string, block_partition bigint, publish_seq bigint"
@@ -69,7 +70,7 @@ def upsert_canonical(spark: SparkSession, table_root: str, archive: DataFrame, p
     """Apply every not yet applied commit record; returns the table's current rows."""
     rows, applied, v = read_table(spark, table_root)
     fresh = publish_log.join(applied.select("chain_id", "publish_seq"), ["chain_id", "publish_seq"], "left_anti")
-    fresh = fresh.checkpoint(eager=True)
+    fresh = materialize(fresh)
     if fresh.isEmpty():
         return rows
     inserted = archive.join(fresh.select("chain_id", "publish_seq"), ["chain_id", "publish_seq"], "left_semi") \

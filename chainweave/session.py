@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC timestamps, adaptive execution (runtime
 # re-planning, partition coalescing and skew-join splitting), Arrow transfer
@@ -40,10 +40,16 @@ def build_session(master: str | None = None, app_name: str = "chainweave", **con
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises if unset."""
+    """The shared folder named by ``spark.checkpoint.dir``, also made the context's checkpoint folder.
+
+    Only a local-mode session without the setting falls back to a fresh
+    temporary folder; on a cluster the setting is required.
+    """
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not jdir.isDefined():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
         master = spark.sparkContext.master
@@ -59,3 +65,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Cuts the lineage, so later actions neither recompute nor re-read the
+    sources, and survives the loss of any executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

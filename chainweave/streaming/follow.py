@@ -27,6 +27,7 @@ from chainweave.operators import chain as ch
 from chainweave.plans import ingest
 from chainweave.streaming.epochs import EpochStore
 from chainweave.streaming.release import complete_requests, part, tagged_union
+from chainweave.session import materialize
 
 
 def follow_step(spark: SparkSession, batch: DataFrame, epoch: int, store_root: str, state: EpochStore,
@@ -40,7 +41,7 @@ def follow_step(spark: SparkSession, batch: DataFrame, epoch: int, store_root: s
     txs = prev["rpc_transactions"].unionByName(part(batch, "transaction")).distinct()
     logs = prev["rpc_logs"].unionByName(part(batch, "log")).distinct()
     reqs = prev["request_log"].unionByName(part(batch, "request")).dropDuplicates(["request_id"])
-    blocks, txs, logs, reqs = (df.checkpoint(eager=True) for df in (blocks, txs, logs, reqs))
+    blocks, txs, logs, reqs = (materialize(df) for df in (blocks, txs, logs, reqs))
     ready_blocks = blocks.join(complete_requests(blocks, reqs), "request_id", "left_semi")
     records = ingest.records_from_replies(ready_blocks, txs, logs, reqs)
     try:
