@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainweave.llm.blocks import block_pairs
 from chainweave.llm.components import component_labels
 from chainweave.llm.storage import store
 
@@ -149,12 +150,7 @@ def _compared(classes: DataFrame, filters: CapFilters, cosine: float) -> DataFra
     shared = store(
         entries.groupBy("label", "filter").agg(F.count("*").alias("n")).where("n > 1")
         .select("label", "filter", F.ceil(F.col("n") / BLOCK).alias("blocks")), "filter-sizes")
-    dealt = (
-        entries.join(shared, ["label", "filter"])
-        .withColumn("block", F.expr("pmod(xxhash64(class_id), blocks)"))
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .select("label", "filter", "class_id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    )
+    dealt = block_pairs(entries.join(shared, ["label", "filter"]), "class_id")
     return (
         dealt.join(classes.select("class_id", "embedding", "copies"), "class_id")
         .groupBy("label", "filter", "low", "high")

@@ -8,16 +8,16 @@
 3. Bands of four registers bring similar classes into shared buckets. Two sets
    at a similarity of 0.75 miss each other in all 32 bands with probability 5e-6.
 4. Each class is compared with the bucket hub that the joint likelihood of the
-   registers finds most similar. What stays in another component than the rest
-   of a bucket is then compared with every member outside its own component, so
-   large groups of copies cost a comparison each while no link between
-   components is left out.
+   registers finds most similar, so large groups of copies cost a comparison each.
+   What stays in another component than the rest of a bucket is then compared with
+   every member outside its own component: by registers within the tasks, which
+   pass on only pairs similar enough. So no link between components is left out.
 5. Links are confirmed on the full sets and followed to the smallest id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from chainweave.llm.blocks import block_pairs
 from chainweave.llm.components import component_labels
 from chainweave.llm.storage import store
 from chainweave.llm.words import mix, shingle_sets
@@ -34,8 +35,10 @@ REGISTERS, BAND = 128, 4
 # Steps of the registers grow by this factor; RATE scales the exponential values.
 STEP, RATE, TOP = 1.001, 20.0, 65535
 # Pairs whose estimated similarity is this far below the threshold aren't compared in
-# full: five standard deviations of an estimate from 128 registers.
-MARGIN = 0.2
+# full: four standard deviations of an estimate from 128 registers.
+MARGIN = 0.15
+# Most members of a bucket that a task compares with each other.
+BLOCK = 1000
 
 _random = np.random.default_rng(20240229)
 _XOR = _random.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
@@ -151,9 +154,9 @@ def _links(documents: DataFrame, sketches: DataFrame, width: int, percent: int)
     bands = sketches.select(
         F.col("class_id").alias("id"),
         F.explode(F.expr(
-            f"transform(sequence(0, {REGISTERS // BAND - 1}), i -> xxhash64(i, substring(registers, i * {bytes_each} + 1, {bytes_each})))"
-        )).alias("bucket"),
-    )
+            f"transform(sequence(0, {REGISTERS // BAND - 1}), i -> struct(i band, xxhash64(i, substring(registers, i * {bytes_each} + 1, {bytes_each})) bucket))"
+        )).alias("at"),
+    ).select("id", "at.*")
     shared = store(bands.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"), "buckets")
     mates = store(bands.join(shared, "bucket"), "bucket-members")
     ids = mates.select(F.col("id").alias("doc_id")).distinct()
@@ -167,20 +170,47 @@ def _links(documents: DataFrame, sketches: DataFrame, width: int, percent: int)
     # Then all pairs of a bucket that are still in different components.
     labels = store(component_labels(links), "labels")
     placed = store(
-        mates.select("bucket", "id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")), "placed")
+        mates.select("bucket", "band", "id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")), "placed")
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     mixed = store(
-        sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts"))
-        .where("parts > 1").select("bucket", F.col("most.component").alias("main")), "mixed-buckets")
-    inside = store(placed.join(mixed, "bucket"), "mixed-members")
-    outsiders = inside.where("component <> main").select("bucket", F.col("id").alias("a"), F.col("component").alias("component_a"))
-    others = inside.select("bucket", F.col("id").alias("b"), F.col("component").alias("component_b"), "main")
+        sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts"), F.sum("n").alias("n"))
+        .where("parts > 1").select("bucket", F.col("most.component").alias("main"), F.ceil(F.col("n") / BLOCK).alias("blocks")), "mixed-buckets")
     apart = (
-        outsiders.join(others, "bucket")
-        .where("component_a <> component_b and (component_b = main or a < b)")
-        .select("a", "b").distinct()
+        block_pairs(placed.join(mixed, "bucket"), "id")
+        .join(sketches.select(F.col("class_id").alias("id"), "n_shingles", "registers"), "id")
+        .groupBy("bucket", "low", "high").applyInArrow(_pairs_apart(percent), "a long, b long")
     )
-    return links.union(_confirmed(_similar(apart, sketches, percent), sets, percent))
+    return links.union(_confirmed(apart, sets, percent))
+
+
+def _pairs_apart(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Pairs of a bucket in different components that may reach the similarity, in the first band they share."""
+    least = percent / 100 - MARGIN
+
+    def run(rows: pa.Table) -> pa.Table:
+        ids, component, main, size, block, band = (
+            rows.column(x).to_numpy() for x in ("id", "component", "main", "n_shingles", "block", "band"))
+        registers = np.frombuffer(b"".join(rows.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        across = rows.column("low")[0] != rows.column("high")[0]
+        found = [np.zeros((2, 0), np.int64)]
+        for k in np.flatnonzero(component != main):
+            # Two outsiders meet once, at the smaller id.
+            other = (component != component[k]) & ((component == main) | (ids > ids[k])) & (100 * np.minimum(size, size[k]) >= percent * np.maximum(size, size[k]))
+            if across:
+                other &= block != block[k]
+            other = np.flatnonzero(other)
+            same = registers[other] == registers[k]
+            near = same.sum(1) >= (least - 0.02) * REGISTERS  # equal registers alone nearly tell the similarity
+            near &= same.reshape(len(other), REGISTERS // BAND, BAND).all(2).argmax(1) == band[k]
+            other = other[near]
+            if len(other):
+                mine = np.broadcast_to(registers[k], (len(other), REGISTERS))
+                other = other[joint_similarity(mine, registers[other], np.full(len(other), size[k]), size[other]) >= least]
+                found.append(np.stack([np.full(len(other), ids[k]), ids[other]]))
+        a, b = np.concatenate(found, 1)
+        return pa.table({"a": a, "b": b})
+
+    return run
 
 
 def _similar(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
