@@ -489,8 +489,9 @@ def canonical_transactions_table(spark: SparkSession, root: str) -> DataFrame:
     from chainweave.session import new_run_dir
 
     path = f"{new_run_dir(spark, 'canonical-transactions')}/canonical_transactions.parquet"
-    arc.canonical_transactions(canonical(Tables(spark, root))).write.partitionBy("block_partition").parquet(path)
-    return spark.read.parquet(path).drop("block_partition")
+    rows = arc.canonical_transactions(canonical(Tables(spark, root)))
+    rows.write.partitionBy("block_partition").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).drop("block_partition")
 
 
 def canonical_logs_table(spark: SparkSession, root: str) -> DataFrame:
@@ -498,8 +499,9 @@ def canonical_logs_table(spark: SparkSession, root: str) -> DataFrame:
     from chainweave.session import new_run_dir
 
     path = f"{new_run_dir(spark, 'canonical-logs')}/canonical_logs.parquet"
-    arc.canonical_logs(canonical(Tables(spark, root))).write.partitionBy("block_partition").parquet(path)
-    return spark.read.parquet(path).drop("block_partition")
+    rows = arc.canonical_logs(canonical(Tables(spark, root)))
+    rows.write.partitionBy("block_partition").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).drop("block_partition")
 
 
 def provider_health_by_hour(spark: SparkSession, root: str) -> DataFrame:

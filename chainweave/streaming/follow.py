@@ -8,22 +8,27 @@ triggers a rollback to that height, and a change at or below the window's
 tail stops the stream. Only the unbroken run of heights from the fork is
 published; later heights wait until the gap is filled.
 
+Chains are independent: one whose blocks don't link yet is left out of the
+micro-batch and named in its ``broken`` table, while the others are published.
+Bad batches go to the ``quarantine`` table.
+
 Publishing reads the store's committed window, so replaying a micro-batch
 after a failure finds its blocks already published and writes nothing new.
-Reply state below the current window's tail is dropped after every
-micro-batch, so the carried state stays near the window's size plus the
+Requests that lie below the current window's tail are dropped after every
+micro-batch, whole, so the carried state stays near the window's size plus the
 backlog.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chainweave import schemas
 from chainweave.functions.hexcodec import hex_to_long
 from chainweave.operators import chain as ch
+from chainweave.operators import replies as rp
 from chainweave.plans import ingest
 from chainweave.streaming.epochs import EpochStore
 from chainweave.streaming.release import complete_requests, part, tagged_union
@@ -44,21 +49,29 @@ def follow_step(spark: SparkSession, batch: DataFrame, epoch: int, store_root: s
     blocks, txs, logs, reqs = (materialize(df) for df in (blocks, txs, logs, reqs))
     ready_blocks = blocks.join(complete_requests(blocks, reqs), "request_id", "left_semi")
     records = ingest.records_from_replies(ready_blocks, txs, logs, reqs)
-    try:
-        ingest.repair_and_extend(spark, records, store_root, k, contiguous_only=True)
-    except ingest.BrokenChain:
-        pass  # a chosen block does not link yet; wait for more replies
+    records, broken = materialize(records), []
+    while True:
+        try:
+            linked = records.where(~F.col("chain_id").isin([c for c, _ in broken])) if broken else records
+            ingest.repair_and_extend(spark, linked, store_root, k, contiguous_only=True)
+            break
+        except ingest.BrokenChain as e:
+            broken.append((e.chain_id, e.block_number))  # wait for more replies of this chain
     tails = ingest.latest_window(spark, store_root).groupBy("chain_id").agg(F.min("block_number").alias("__tail"))
 
-    def above_tail(df: DataFrame, height) -> DataFrame:
-        return (df.join(ch.per_chain(tails), "chain_id", "left")
-                .where(F.col("__tail").isNull() | height.isNull() | (height >= F.col("__tail"))).drop("__tail"))
+    def above_tail(df: DataFrame, height: Column) -> DataFrame:
+        """Rows of the requests that reach the window's tail; a request is never kept in part."""
+        tops = df.groupBy("chain_id", "request_id").agg(F.max(height).alias("__top")).join(ch.per_chain(tails), "chain_id", "left")
+        return df.join(tops.where("__tail is null or __top is null or __top >= __tail"), ["chain_id", "request_id"], "left_semi")
 
     target = state.new_attempt(epoch)
     above_tail(blocks, F.col("requested_block")).write.parquet(f"{target}/rpc_blocks")
     above_tail(txs, hex_to_long("block_number")).write.parquet(f"{target}/rpc_transactions")
     above_tail(logs, hex_to_long("block_number")).write.parquet(f"{target}/rpc_logs")
-    reqs.write.parquet(f"{target}/request_log")
+    rp.quarantine(ready_blocks, reqs).write.parquet(f"{target}/quarantine")
+    spark.createDataFrame(broken, "chain_id bigint, block_number bigint").write.parquet(f"{target}/broken")
+    fetches = reqs.where("first_block is not null")  # others, such as head polls, say nothing about blocks
+    above_tail(fetches, F.col("last_block")).write.parquet(f"{target}/request_log")
     batch.unpersist()
 
 

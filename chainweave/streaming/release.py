@@ -3,7 +3,7 @@
 Block rows and request-log rows arrive as two streams and a batch's rows can
 be spread over several micro-batches. A batch is judged only once it is
 complete: its request-log row has arrived and it has as many rows as the
-reply had results. It is then released whole (good) or quarantined whole
+reply had results, or as heights were asked for where that number is unknown. It is then released whole (good) or quarantined whole
 (bad). Incomplete batches wait in a keyed pending table, carried from one
 micro-batch to the next through ``EpochStore``; every step is a DataFrame
 join or aggregation, so the pending table can be as large as the backlog.
@@ -55,9 +55,9 @@ def part(batch: DataFrame, kind: str) -> DataFrame:
 def complete_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Requests whose log row has arrived and whose rows all have."""
     counts = rows.groupBy("request_id").agg(F.count("*").alias("__n"))
-    reqs = rp.distinct_requests(requests).select("request_id", "n_results")
-    ready = counts.join(reqs, "request_id").where(
-        (F.col("n_results").isNull() & (F.col("__n") > 0)) | (F.col("__n") >= F.col("n_results")))
+    expected = F.coalesce("n_results", F.col("last_block") - F.col("first_block") + 1, F.lit(1))
+    reqs = rp.distinct_requests(requests).select("request_id", expected.alias("__expected"))
+    ready = counts.join(reqs, "request_id").where(F.col("__n") >= F.col("__expected"))
     return ready.select("request_id")
 
 

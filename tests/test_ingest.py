@@ -135,3 +135,29 @@ def test_recover_from_headers_rolls_back_and_republishes(spark, small, scratch):
             assert x == before[(c, n)]
         if (c, n - 1) in after:
             assert p == after[(c, n - 1)][0]
+
+
+def test_backfill_of_an_earlier_range_needs_its_own_store(spark, small, scratch):
+    store = f"{scratch}/store"
+    ingest.backfill(spark, small, store, 17_400_004, 17_400_006)
+    with pytest.raises(ingest.RangeBelowHead):
+        ingest.backfill(spark, small, store, 17_400_000, 17_400_003)
+    commits, blocks = ingest.backfill(spark, small, f"{scratch}/earlier", 17_400_000, 17_400_003)
+    assert commits.agg(F.sum("n_blocks")).first()[0] == blocks.count() > 0
+
+
+def test_backfill_quarantines_bad_batches(spark, small, scratch):
+    ingest.backfill(spark, small, f"{scratch}/store")
+    got = spark.read.parquet(f"{scratch}/store/quarantine.parquet")
+    want = reports.quarantined_batches(spark, small)
+    assert {(r.request_id, r.reason) for r in got.collect()} == {(r.request_id, r.reason) for r in want.collect()}
+
+
+def test_archive_files_are_sorted_by_height(spark, small, scratch):
+    records = ingest.assign_batches(ingest.chosen_records(Tables(spark, small)), 0)
+    ingest.append_archive(ingest.to_archive_rows(records, width=4), scratch)
+    files = spark.read.parquet(table_path(scratch, "block_archive")).select("_metadata.file_path").distinct().collect()
+    assert len(files) > 4
+    for (path,) in files:
+        heights = [tuple(r) for r in spark.read.parquet(path).coalesce(1).select("chain_id", "block_number").collect()]
+        assert heights == sorted(heights)

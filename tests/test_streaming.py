@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from chainweave.plans import reports
-from chainweave.sources.recorded import read_stream, read_table, table_path
-from chainweave.streaming import metrics, release, reorgs
+from chainweave.plans import ingest, reports
+from chainweave.sources.recorded import Tables, read_stream, read_table, table_path
+from chainweave.streaming import follow, metrics, release, reorgs
 
 
 def land(df, landing, name):
@@ -43,6 +43,33 @@ def test_batches_split_across_micro_batches_are_released_whole(spark, small, scr
     assert bad == {r.request_id for r in reports.quarantined_batches(spark, small).collect()}
 
 
+def test_batch_without_a_result_count_waits_for_all_its_heights(spark, small, scratch):
+    good = reports.unpack_responses(spark, small).groupBy("request_id").count().where("count > 1").first().request_id
+    blocks = read_table(spark, small, "rpc_blocks").where(F.col("request_id") == good)
+    requests = read_table(spark, small, "request_log").where(F.col("request_id") == good).withColumn("n_results", F.lit(None).cast("int"))
+    first = blocks.agg(F.min("requested_block")).first()[0]
+    none = blocks.limit(0), requests.limit(0)
+    released, _, rows, reqs = release.release_step(blocks.where(F.col("requested_block") == first), requests, *none)
+    assert released.count() == 0
+    released, _, rows, _ = release.release_step(blocks.where(F.col("requested_block") > first), requests, rows, reqs)
+    assert released.count() == blocks.count() and rows.count() == 0
+
+
+def test_a_broken_chain_does_not_hold_up_the_others(spark, small, scratch):
+    chosen = reports.chosen_links(Tables(spark, small)).select("chain_id", "block_number", "block_hash").collect()
+    height = sorted(r.block_number for r in chosen if r.chain_id == 1)[3]
+    # A parent hash made up for the test breaks chain 1 in the middle.
+    blocks = read_table(spark, small, "rpc_blocks").withColumn(
+        "parent_hash", F.when((F.col("chain_id") == 1) & (F.col("requested_block") == height) & F.col("parent_hash").isNotNull(), "0x" + "ab" * 32).otherwise(F.col("parent_hash")))
+    landing, store = f"{scratch}/landing", f"{scratch}/store"
+    names = ("rpc_blocks", "rpc_transactions", "rpc_logs", "request_log")
+    for name in names:
+        land(blocks if name == "rpc_blocks" else read_table(spark, small, name), landing, name)
+    run(follow.follow_job(spark, *[read_stream(spark, landing, n, 1) for n in names], store, f"{scratch}/state", f"{scratch}/ck"))
+    got = {(r.chain_id, r.block_number, r.hash) for r in ingest.resolved_chain(spark, store).collect()}
+    assert got == {tuple(r) for r in chosen if r.chain_id != 1}
+
+
 def test_live_request_counts_ignore_repeats_and_keep_late_rows(spark, small, scratch):
     requests = read_table(spark, small, "request_log")
     landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
