@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from chainweave.llm.blocks import block_pairs
 from chainweave.llm.components import component_labels
 from chainweave.llm.storage import store
 from chainweave.llm.words import mix, shingle_sets
@@ -37,7 +36,7 @@ STEP, RATE, TOP = 1.001, 20.0, 65535
 # Pairs whose estimated similarity is this far below the threshold aren't compared in
 # full: four standard deviations of an estimate from 128 registers.
 MARGIN = 0.15
-# Most members of a bucket that a task compares with each other.
+# Outsiders and members of a bucket that a task compares with each other, about.
 BLOCK = 1000
 
 _random = np.random.default_rng(20240229)
@@ -174,30 +173,43 @@ def _links(documents: DataFrame, sketches: DataFrame, width: int, percent: int)
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     mixed = store(
         sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts"), F.sum("n").alias("n"))
-        .where("parts > 1").select("bucket", F.col("most.component").alias("main"), F.ceil(F.col("n") / BLOCK).alias("blocks")), "mixed-buckets")
+        .where("parts > 1").selectExpr("bucket", "most.component main", f"ceil(n / {BLOCK}) inner", f"ceil((n - most.n) / {BLOCK}) outer"), "mixed-buckets")
     apart = (
-        block_pairs(placed.join(mixed, "bucket"), "id")
+        _dealt(placed.join(mixed, "bucket"))
         .join(sketches.select(F.col("class_id").alias("id"), "n_shingles", "registers"), "id")
-        .groupBy("bucket", "low", "high").applyInArrow(_pairs_apart(percent), "a long, b long")
+        .groupBy("bucket", "row", "column").applyInArrow(_pairs_apart(percent), "a long, b long")
     )
     return links.union(_confirmed(apart, sets, percent))
 
 
+def _dealt(members: DataFrame) -> DataFrame:
+    """Deal each bucket's members so that every outsider of its main component meets every member in one task.
+
+    Tasks form a grid of ``outer`` blocks of outsiders by ``inner`` blocks of
+    members. So a large bucket with few outsiders is sent only once.
+    """
+    return (
+        members.withColumn("apart", F.expr("component <> main"))
+        .withColumn("own_row", F.expr("pmod(xxhash64(id), outer)")).withColumn("own_column", F.expr("pmod(xxhash64(id), inner)"))
+        .withColumn("at", F.explode(F.expr("""concat(
+            transform(sequence(0, outer - 1), i -> struct(i row, own_column column, true member, apart and i = own_row outsider)),
+            if(apart, transform(filter(sequence(0, inner - 1), j -> j <> own_column), j -> struct(own_row row, j column, false member, true outsider)), array()))""")))
+        .select("bucket", "band", "id", "component", "main", "at.*")
+    )
+
+
 def _pairs_apart(percent: int) -> Callable[[pa.Table], pa.Table]:
     """Pairs of a bucket in different components that may reach the similarity, in the first band they share."""
     least = percent / 100 - MARGIN
 
     def run(rows: pa.Table) -> pa.Table:
-        ids, component, main, size, block, band = (
-            rows.column(x).to_numpy() for x in ("id", "component", "main", "n_shingles", "block", "band"))
+        ids, component, main, size, band = (rows.column(x).to_numpy() for x in ("id", "component", "main", "n_shingles", "band"))
+        member, outsider = (rows.column(x).to_numpy(zero_copy_only=False) for x in ("member", "outsider"))
         registers = np.frombuffer(b"".join(rows.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        across = rows.column("low")[0] != rows.column("high")[0]
         found = [np.zeros((2, 0), np.int64)]
-        for k in np.flatnonzero(component != main):
+        for k in np.flatnonzero(outsider):
             # Two outsiders meet once, at the smaller id.
-            other = (component != component[k]) & ((component == main) | (ids > ids[k])) & (100 * np.minimum(size, size[k]) >= percent * np.maximum(size, size[k]))
-            if across:
-                other &= block != block[k]
+            other = member & (component != component[k]) & ((component == main) | (ids > ids[k])) & (100 * np.minimum(size, size[k]) >= percent * np.maximum(size, size[k]))
             other = np.flatnonzero(other)
             same = registers[other] == registers[k]
             near = same.sum(1) >= (least - 0.02) * REGISTERS  # equal registers alone nearly tell the similarity
