@@ -52,6 +52,7 @@ class PieceEncoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary, self.finder, self.known = vocabulary, PieceFinder(vocabulary), {}
         self.states = vocabulary.longest
+        self.alphabet = frozenset(p for p in vocabulary.scores if len(p) == 1)
 
     def ways(self, text: str, ahead: str, seeds: list[int]) -> tuple[list, list]:
         """Best score of each position, and where its last piece starts.
@@ -86,21 +87,20 @@ class PieceEncoder:
 
     def word(self, word: str) -> list[int]:
         """Ids of the best pieces of a word."""
-        best, back = [0], [0]
-        for end, pieces in enumerate(self.finder.endings(word)[1:], 1):
-            top = start = None
-            for size, score in pieces:
-                score += best[end - size]
-                if top is None or score > top:
-                    top, start = score, end - size
-            if word[end - 1] not in self.vocabulary.scores:
-                score = best[-1] + self.vocabulary.unknown_score
-                if top is None or score > top:
-                    top, start = score, end - 1
-            best.append(top)
-            back.append(start)
-        back[0] = -1
-        return self.trace(word, back, len(word))[1]
+        if not self.alphabet.issuperset(word):
+            return self.trace(word, self.ways(word, "", [0])[1], len(word))[1]
+        # Every position is reached: each character is a piece. Pieces come by their end, longest first.
+        best, back = [0] + [IMPOSSIBLE] * len(word), [0] * (len(word) + 1)
+        for last, (size, score) in self.finder.automaton.iter(word):
+            start = last + 1 - size
+            score += best[start]
+            if score > best[last + 1]:
+                best[last + 1], back[last + 1] = score, start
+        ids, end = [], len(word)
+        while end:
+            ids.append(self.vocabulary.ids[word[back[end] : end]])
+            end = back[end]
+        return ids[::-1]
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text that no piece reaches into or out of."""
@@ -238,7 +238,7 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join([table.get(k, b"") for k in x.values.to_numpy()] if x.is_valid else [])[vocabulary.dummy_prefix :].decode("utf-8", "replace")
+            texts = [b"".join([table.get(k, b"") for k in x.values.to_pylist()] if x.is_valid else [])[vocabulary.dummy_prefix :].decode("utf-8", "replace")
                      for x in batch.column("piece_ids")]
             others = [x for x in batch.schema.names if x != "piece_ids"]
             yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in others), pa.array(texts, pa.string())], [*others, "text"])
