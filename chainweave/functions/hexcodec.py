@@ -132,11 +132,11 @@ def limbs_to_decimal(limbs: Column) -> Column:
     return F.regexp_replace(text, "^0+(?=.)", "")
 
 
-def decimal_limbs(c: Column | str) -> list[Column]:
-    """Split a base-10 string of up to 81 digits into nine BIGINT limbs, least significant first."""
+def decimal_limbs(c: Column | str, limbs: int = _LIMBS) -> list[Column]:
+    """Split a base-10 string of up to nine digits a limb into BIGINT limbs, least significant first."""
     c = _col(c)
-    padded = F.lpad(c, _LIMBS * 9, "0")
-    return [F.substring(padded, (_LIMBS - 1 - k) * 9 + 1, 9).cast("bigint") for k in range(_LIMBS)]
+    padded = F.lpad(c, limbs * 9, "0")
+    return [F.substring(padded, (limbs - 1 - k) * 9 + 1, 9).cast("bigint") for k in range(limbs)]
 
 
 def carry_limbs_to_decimal(limb_sums: list[Column]) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainweave.functions.hexcodec import hex_to_long
+from chainweave.operators import activity
 from chainweave.operators import archive as arc
 from chainweave.operators import assemble as asm
 from chainweave.operators import chain as ch
@@ -512,3 +513,18 @@ def provider_health_by_hour(spark: SparkSession, root: str) -> DataFrame:
 def transaction_type_mix(spark: SparkSession, root: str) -> DataFrame:
     """Share of each transaction type per chain and archive partition of the resolved chain."""
     return arc.transaction_type_mix(canonical(Tables(spark, root)))
+
+
+def address_value_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Exact native value each address sent and received on the resolved chain."""
+    return activity.address_value_flows(canonical(Tables(spark, root)))
+
+
+def fee_market_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Gas demand, base fees and burned fees per chain and hour of the resolved chain."""
+    return activity.fee_market_by_hour(canonical(Tables(spark, root)))
+
+
+def contract_events_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Events per contract, first topic and hour of the resolved chain."""
+    return activity.contract_events_by_hour(canonical(Tables(spark, root)))
