@@ -40,7 +40,7 @@ def _fingerprint(pairs: DataFrame) -> tuple:
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Link each id's larger neighbours to the smallest id around it."""
     both = pairs.select(F.col("high").alias("id"), F.col("low").alias("other")).union(pairs.select("low", "high"))
-    least = store(both.groupBy("id").agg(F.least("id", F.min("other")).alias("least")), "large-star")
+    least = both.groupBy("id").agg(F.least("id", F.min("other")).alias("least"))
     return store(
         both.join(least, "id").where("other > id").select(F.col("other").alias("high"), F.col("least").alias("low")).distinct(),
         "links",
@@ -49,6 +49,6 @@ def _large_star(pairs: DataFrame) -> DataFrame:
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Link each id and its smaller neighbours to the smallest of them."""
-    least = store(pairs.groupBy("high").agg(F.min("low").alias("least")), "small-star")
+    least = pairs.groupBy("high").agg(F.min("low").alias("least"))
     moved = pairs.join(least, "high").where("low <> least").select(F.col("low").alias("high"), F.col("least").alias("low"))
     return store(moved.union(least).distinct(), "links")

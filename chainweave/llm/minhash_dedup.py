@@ -148,7 +148,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
 
 
 def _links(documents: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
-    """Confirmed links that connect all classes which any links connect."""
+    """Pairs that connect all classes which any links connect, and no others."""
     bytes_each = 2 * BAND
     bands = sketches.select(
         F.col("class_id").alias("id"),
@@ -179,7 +179,7 @@ def _links(documents: DataFrame, sketches: DataFrame, width: int, percent: int)
         .join(sketches.select(F.col("class_id").alias("id"), "n_shingles", "registers"), "id")
         .groupBy("bucket", "row", "column").applyInArrow(_pairs_apart(percent), "a long, b long")
     )
-    return links.union(_confirmed(apart, sets, percent))
+    return labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(_confirmed(apart, sets, percent))
 
 
 def _dealt(members: DataFrame) -> DataFrame:
