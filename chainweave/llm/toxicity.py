@@ -70,18 +70,18 @@ def label_posteriors(votes: np.ndarray, start: np.ndarray, rounds: int = 50) ->
     """Probability of the positive class of each row of 0/1 ``votes``.
 
     Expectation maximisation from the probabilities ``start``. A voter whose errors
-    go along with other voters' errors is weighted down by how many it repeats.
+    go along with other voters' errors is weighted down by how many it repeats, from
+    the first step on: else the many words that a group of copies shares would make
+    that group the positive class.
     """
-    votes, posterior = votes.astype(float), start.astype(float)
-    weight = np.ones(votes.shape[1])
+    votes, posterior = votes.astype(np.float32), start.astype(np.float32)
     for k in range(rounds):
         sure = np.stack([1 - posterior, posterior])
         fires = (sure @ votes + 0.1) / (sure.sum(1, keepdims=True) + 0.2)
-        if k == rounds // 2:
+        if k % 10 == 0:
             left = votes - posterior[:, None] * fires[1] - (1 - posterior)[:, None] * fires[0]
-            size = np.sqrt((left**2).sum(0)) + 1e-9
-            together = np.clip(left.T @ left / np.outer(size, size), 0, 1)
-            weight = 1 / np.maximum(1, (together**2).sum(0))
+            left /= np.sqrt((left**2).sum(0)) + 1e-9
+            weight = 1 / np.maximum(1, (np.clip(left.T @ left, 0, 1) ** 2).sum(0))
         prior = np.log(sure.sum(1) + 1)
         each = [(votes * np.log(f) + (1 - votes) * np.log(1 - f)) @ weight for f in fires]
         posterior = 1 / (1 + np.exp(np.clip(prior[0] - prior[1] + each[0] - each[1], -50, 50)))
