@@ -1,11 +1,11 @@
 """Toxicity of texts, learned by weak supervision.
 
 Many voters look at a bounded sample of labelled documents: words of an insult
-lexicon, patterns of abusive phrases, words that the labels themselves single
-out, and the label as one more voter that can err. A generative model estimates
+lexicon, patterns of abusive phrases, words and stems that the labels themselves
+single out, and the label as one more voter that can err. A generative model estimates
 by expectation maximisation how often each voter fires on toxic and on other
 texts, and lets voters that repeat each other count less. Its posterior labels
-train a linear classifier over hashed words, which scores every text.
+train a linear classifier over hashed words and stems, which scores every text.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainweave.llm.words import block_words, text_blocks
+from chainweave.llm.words import block_words, span_hashes, text_blocks, word_spans
 
 # Insults in English, German, French and Spanish; each word is a voter.
 LEXICON = (
@@ -42,25 +42,33 @@ LETTERS_ONLY[97:123] = False
 LETTERS_ONLY[128:] = False
 
 WEIGHTS_LOG = 18
+# Bytes of a word that stand for all its inflected and compound forms.
+STEM = 4
 
 
 def _buckets(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(64 - WEIGHTS_LOG)).astype(np.int64)
 
 
+def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all words and of their stems, and the position of each."""
+    starts, ends = word_spans(data, offsets, LETTERS_ONLY)
+    words, stems = span_hashes(data, starts, ends), ~span_hashes(data, starts, np.minimum(ends, starts + STEM))
+    return _buckets(np.concatenate([words, stems])), np.tile(starts, 2)
+
+
 @dataclass
 class ToxicityModel:
-    """Weight of each hashed word, zero for most, and the score of a text without any."""
+    """Weight of each hashed word and stem, zero for most, and the score of a text without any."""
 
     weights: np.ndarray
     bias: float
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Probability that each text of a block is toxic; a repeated word counts once."""
-        words, at = block_words(data, offsets, LETTERS_ONLY)
-        found = _buckets(words)
+        found, starts = _terms(data, offsets)
         some = np.flatnonzero(self.weights[found])
-        owner = np.searchsorted(at, some, "right") - 1
+        owner = np.searchsorted(offsets, starts[some], "right") - 1
         pairs = np.unique(owner << WEIGHTS_LOG | found[some])
         total = np.bincount(pairs >> WEIGHTS_LOG, self.weights[pairs & ((1 << WEIGHTS_LOG) - 1)], len(offsets) - 1)
         return 1 / (1 + np.exp(-np.clip(total + self.bias, -50, 50)))
@@ -93,8 +101,11 @@ def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = []
         for row, end, data, offsets in text_blocks(batch.column("text")):
-            found, at = block_words(data, offsets, LETTERS_ONLY)
-            words += [np.unique(_buckets(found[at[k] : at[k + 1]])).astype(np.int32).tobytes() for k in range(end - row)]
+            found, starts = _terms(data, offsets)
+            pairs = np.unique((np.searchsorted(offsets, starts, "right") - 1) << WEIGHTS_LOG | found)
+            at = np.searchsorted(pairs >> WEIGHTS_LOG, np.arange(end - row + 1))
+            found = (pairs & ((1 << WEIGHTS_LOG) - 1)).astype(np.int32)
+            words += [found[at[k] : at[k + 1]].tobytes() for k in range(end - row)]
         fired = [bytes(bool(p.search(text.lower())) for p in patterns) if text else bytes(len(patterns)) for text in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch.column("toxic"), pa.array(words, pa.binary()), pa.array(fired, pa.binary())], ["toxic", "words", "patterns"])

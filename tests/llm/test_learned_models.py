@@ -74,3 +74,14 @@ def test_language_model_matches_plain_counts_and_beats_them(spark):
 
 def test_language_model_without_rows(spark):
     assert language_model.score_language(documents(spark, []), F.lit(True)).count() == 0
+
+
+def test_a_group_of_copies_does_not_become_the_toxic_class():
+    # Made-up votes: ten insults in toxic texts, and 200 words that thirty copies of a toxic text share.
+    draw = np.random.default_rng(3)
+    row = np.arange(3000)
+    toxic = row < 300
+    insults = (draw.random((3000, 10)) < 0.3) & toxic[:, None]
+    copied = (draw.random((3000, 200)) < 0.95) & (row < 30)[:, None]
+    posterior = toxicity.label_posteriors(np.column_stack([toxic, insults, copied]), 0.1 + 0.8 * toxic)
+    assert ((posterior > 0.5) == toxic).all()
