@@ -7,8 +7,9 @@
 2. Documents with equal sets form one class, which its smallest id stands for.
 3. Bands of four registers bring similar classes into shared buckets. Two sets
    at a similarity of 0.75 miss each other in all 32 bands with probability 5e-6.
-4. Each class is compared with the bucket hub that the joint likelihood of the
-   registers finds most similar, so large groups of copies cost a comparison each.
+4. Each class is compared with the bucket hub that it shares most buckets with, so
+   large groups of copies cost a comparison each. The joint likelihood of the
+   registers tells which pairs are worth comparing in full.
    What stays in another component than the rest of a bucket is then compared with
    every member outside its own component: by registers within the tasks, which
    pass on only pairs similar enough. So no link between components is left out.
@@ -161,10 +162,10 @@ def _links(documents: DataFrame, sketches: DataFrame, width: int, percent: int)
     ids = mates.select(F.col("id").alias("doc_id")).distinct()
     sets = store(document_sets(documents.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), width), "sets")
 
-    # One comparison for each class: with the most similar hub of its buckets.
-    near = _similar(mates.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), sketches, percent)
-    best = near.groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
-    links = store(_confirmed(best, sets, percent), "hub-links")
+    # One comparison for each class: with the hub that it shares most buckets with.
+    met = mates.where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("n"))
+    best = met.groupBy("id").agg(F.max(F.struct("n", -F.col("hub"), "hub")).alias("best")).select(F.col("best.hub").alias("a"), F.col("id").alias("b"))
+    links = store(_confirmed(_similar(best, sketches, percent), sets, percent), "hub-links")
 
     # Then all pairs of a bucket that are still in different components.
     labels = store(component_labels(links), "labels")
