@@ -1,10 +1,11 @@
 """Near-duplicate vectors by spherical-cap filters.
 
-A filter is a direction; a vector passes it if their inner product reaches a
-threshold. Directions are the pairs of codewords from two random codes, one for
-each half of the vector, so a vector's passed filters are decoded from two short
-score lists instead of tested one by one. Close vectors share a filter almost
-surely; the vectors of a filter are compared with each other exactly.
+A filter is a direction; a vector passes those whose inner products with it are the
+largest, so each vector passes equally many, however thinly filters are spread.
+Directions are the pairs of codewords from two random codes, one for each half of
+the vector, so a vector's passed filters are decoded from two short score lists
+instead of tested one by one. Close vectors share a filter almost surely; the
+vectors of a filter are compared with each other exactly.
 
 Equal vectors are compared once and counted by their number. A filter that many
 vectors pass is dealt in blocks, each pair of blocks to a task of its own.
@@ -14,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from math import ceil, sqrt
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -25,40 +25,70 @@ from chainweave.llm.blocks import block_pairs
 from chainweave.llm.components import component_labels
 from chainweave.llm.storage import store
 
-# Filters that a vector passes on average in each of some independent codes: two vectors at
-# a cosine of 0.93 share one in 999 of 1,000 cases, measured on random directions.
-CODES, FILTERS_EACH = 4, 16
+# Filters that a vector passes in each of some independent codes, and the least share of
+# vector pairs at the wanted cosine that must meet in one.
+CODES, FILTERS_EACH, FOUND = 4, 16, 0.999
 # Vectors of a label that meet in a filter on average, and the most in a block.
 MEET, BLOCK = 32, 500
 
 
 class CapFilters:
-    """Filter directions for vectors of a length, as many as a number of vectors of one label needs."""
+    """Filter directions for vectors of a length, as many as a number of vectors of one label needs.
 
-    def __init__(self, dimensions: int, vectors: int, seed: int = 7) -> None:
-        self.half = dimensions // 2
-        self.size = min(4096, max(16, ceil(sqrt(vectors * FILTERS_EACH / MEET))))
-        self.least = NormalDist().inv_cdf(1 - FILTERS_EACH / max(self.size**2, 2 * FILTERS_EACH)) / sqrt(dimensions)
+    They are fewer where so many would part close vectors, as in few dimensions. That is
+    measured on random pairs; with the fewest, all vectors pass all filters.
+    """
+
+    def __init__(self, dimensions: int, vectors: int, cosine: float = 0.93, seed: int = 7) -> None:
         random = np.random.default_rng(seed)
+        one, other = random.standard_normal((2, 2000, dimensions))
+        one /= np.linalg.norm(one, axis=1, keepdims=True)
+        other -= (one * other).sum(1, keepdims=True) * one
+        other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-9)
+        other = cosine * one + sqrt(max(0, 1 - cosine**2)) * other
+        fewest = ceil(sqrt(FILTERS_EACH))
+        self._draw(dimensions, min(4096, max(16, ceil(sqrt(vectors * FILTERS_EACH / MEET)))), random)
+        while self.size > fewest and np.mean([np.isin(a, b).any() for a, b in zip(self.passed(one), self.passed(other), strict=True)]) < FOUND:
+            self._draw(dimensions, max(fewest, self.size // 2), random)
+
+    def _draw(self, dimensions: int, size: int, random: np.random.Generator) -> None:
+        self.size, half = size, dimensions // 2
+        # Pairs of ranks in the two score lists that can be among the largest sums.
+        ranks = np.arange(1, min(FILTERS_EACH, size) + 1)
+        self.ranks = np.nonzero(np.outer(ranks, ranks) <= FILTERS_EACH)
+        # In few dimensions many words are equal: a hair's difference in length settles ties alike for all vectors.
+        length = np.linspace(1, 1 - 1e-6, size) / sqrt(2)
         self.codes = []
         for _ in range(CODES):
             turn = np.linalg.qr(random.standard_normal((dimensions, dimensions)))[0]
-            halves = [random.standard_normal((n, self.size)) for n in (self.half, dimensions - self.half)]
+            halves = [random.standard_normal((n, size)) for n in (half, dimensions - half)]
             # Each code sees the vectors turned another way; the turn is folded into its words.
-            first, second = (c / np.maximum(np.linalg.norm(c, axis=0), 1e-9) / sqrt(2) for c in halves)
-            self.codes.append((turn[:, : self.half] @ first, turn[:, self.half :] @ second))
+            first, second = (c / np.maximum(np.linalg.norm(c, axis=0), 1e-9) * length for c in halves)
+            self.codes.append((turn[:, :half] @ first, turn[:, half:] @ second))
 
-    def passed(self, unit: np.ndarray) -> list[np.ndarray]:
-        """Ascending numbers of the filters that each row of unit vectors passes."""
-        scores = [(unit @ first, unit @ second) for first, second in self.codes]
-        return [np.concatenate([self._decode(a[k], b[k]) + n * self.size**2 for n, (a, b) in enumerate(scores)]) for k in range(len(unit))]
+    def passed(self, unit: np.ndarray) -> np.ndarray:
+        """Numbers of the filters that each row of unit vectors passes, in a row each."""
+        found = [np.zeros((0, CODES * FILTERS_EACH), np.int64)]
+        for k in range(0, len(unit), 1024):
+            rows = unit[k : k + 1024]
+            found.append(np.hstack([self._decode(rows @ first, rows @ second) + n * self.size**2 for n, (first, second) in enumerate(self.codes)]))
+        return np.concatenate(found)
 
     def _decode(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Pairs of codewords whose scores add up to the threshold."""
-        order = np.argsort(-second)
-        count = np.searchsorted(-second[order], first - self.least, "right")
-        partner = order[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)]
-        return np.repeat(np.arange(self.size), count) * self.size + partner
+        """Pairs of codewords whose scores have the largest sums."""
+        (i, a), (j, b) = _largest(first), _largest(second)
+        high, low = self.ranks
+        best = _largest(a[:, high] + b[:, low])[0]
+        return np.take_along_axis(i[:, high] * self.size + j[:, low], best, 1)
+
+
+def _largest(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and values of the ``FILTERS_EACH`` largest scores of each row, in falling order."""
+    most = min(FILTERS_EACH, scores.shape[1])
+    places = np.argpartition(-scores, most - 1, 1)[:, :most]
+    values = np.take_along_axis(scores, places, 1)
+    order = np.argsort(-values, 1)
+    return np.take_along_axis(places, order, 1), np.take_along_axis(values, order, 1)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -93,7 +123,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
     parts = []
     counts = classes.groupBy(F.size("embedding").alias("size"), "label").agg(F.count("*").alias("n"))
     for size, n in counts.groupBy("size").agg(F.max("n")).collect():  # a row for each vector length
-        parts.append(_compared(classes.where(F.size("embedding") == size), CapFilters(size, n), cosine))
+        parts.append(_compared(classes.where(F.size("embedding") == size), CapFilters(size, n, cosine), cosine))
     found = classes.select(F.col("class_id"), F.lit(None).cast("long").alias("near"), F.lit(0).cast("long").alias("links")).where("false")
     for part in parts:
         found = found.union(part)
@@ -114,9 +144,8 @@ def _compared(classes: DataFrame, filters: CapFilters, cosine: float) -> DataFra
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = filters.passed(_units(_matrix(batch.column("embedding"))))
-            at = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
-            column = pa.ListArray.from_arrays(at, np.concatenate([*lists, np.zeros(0, np.int64)]).astype(np.int64))
+            passed = filters.passed(_units(_matrix(batch.column("embedding"))))
+            column = pa.ListArray.from_arrays(np.arange(len(passed) + 1, dtype=np.int32) * passed.shape[1], passed.ravel())
             yield pa.RecordBatch.from_arrays([batch.column("label"), batch.column("class_id"), column], ["label", "class_id", "filters"])
 
     def compare(group: pa.Table) -> pa.Table:
@@ -130,10 +159,11 @@ def _compared(classes: DataFrame, filters: CapFilters, cosine: float) -> DataFra
         some = np.flatnonzero(linked.any(1))
         ids, copies, linked = ids[some], copies[some], linked[np.ix_(some, some)]
         # A pair that shares several filters counts in the first of them only.
-        earlier = [x[x < this] for x in filters.passed(unit[some])]
-        numbers, column = np.unique(np.concatenate([*earlier, np.zeros(0, np.int64)]), return_inverse=True)
+        every = filters.passed(unit[some])
+        row, place = np.nonzero(every < this)
+        numbers, column = np.unique(every[row, place], return_inverse=True)
         passed = np.zeros((len(some), len(numbers)), np.float32)
-        passed[np.repeat(np.arange(len(some)), [len(x) for x in earlier]), column] = 1
+        passed[row, column] = 1
         counted = (linked & (passed @ passed.T == 0)) @ copies if len(some) else copies
         least = ids.copy()
         while len(some):

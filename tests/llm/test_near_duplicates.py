@@ -66,14 +66,15 @@ def test_vectors_match_comparing_all_pairs(spark, monkeypatch, block):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {k: (sum(a == k for a, _ in links), c) for k, c in want.items()}
 
 
-def test_filters_find_nearly_all_close_vectors():
+@pytest.mark.parametrize(("dimensions", "vectors"), [(64, 5000), (64, 10_000_000), (4, 1_000_000)])
+def test_filters_find_nearly_all_close_vectors(dimensions, vectors):
     draw = np.random.default_rng(2)
-    a = draw.standard_normal((1000, 64))
+    a = draw.standard_normal((1000, dimensions))
     a /= np.linalg.norm(a, axis=1, keepdims=True)
-    b = draw.standard_normal((1000, 64))
+    b = draw.standard_normal((1000, dimensions))
     b -= (a * b).sum(1, keepdims=True) * a
     b = 0.93 * a + np.sqrt(1 - 0.93**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
-    filters = embedding_dedup.CapFilters(64, 5000)
+    filters = embedding_dedup.CapFilters(dimensions, vectors)
     found = [len(np.intersect1d(x, y)) > 0 for x, y in zip(filters.passed(a), filters.passed(b), strict=True)]
     assert np.mean(found) >= 0.995
 
