@@ -1,13 +1,11 @@
 """Benchmark passages inside documents.
 
-Each benchmark item is looked for in windows of its own number of words. A
-window's SimHash of its words is compared with the items' by eight one-byte
-blocks: fingerprints at most 15 bits apart have a block that differs in one bit
-at most, so looking up every block with its one-bit neighbours finds them all.
-Windows found are then compared exactly, by the weighted Jaccard similarity of
-their word shingles, each weighted by its number of occurrences. A window that
-shares no shingle with any item can't reach a similarity above zero, so only
-windows around shared shingles are fingerprinted.
+Each benchmark item is looked for in windows of its own number of words, by the
+weighted Jaccard similarity of their word shingles, each weighted by its number of
+occurrences. How many of a window's shingles the item has bounds that similarity
+from above, so only windows whose bound is high enough are compared, and none that
+is similar enough is missed. Of windows with equal bounds, those whose SimHash is
+nearest to the item's come first; the search ends when no bound exceeds the best.
 """
 
 from __future__ import annotations
@@ -21,12 +19,10 @@ from pyspark.sql import functions as F
 
 from chainweave.llm.words import block_words, shingle_hashes, text_blocks
 
-RADIUS = 15
 # Benchmark text searched for at once. A larger benchmark takes several passes over the documents.
 PASS_BYTES = 4 << 20
 
 _BITS = np.arange(64, dtype=np.uint64)
-_FLIPS = np.concatenate([[0], 1 << np.arange(8)]).astype(np.uint64)
 
 
 def votes(words: np.ndarray) -> np.ndarray:
@@ -60,65 +56,59 @@ class PassageIndex:
             self.items += [words[at[k] : at[k + 1]] for k in range(len(at) - 1)]
         self.shingles = [shingle_hashes(x, width) for x in self.items]
         size = np.array([len(x) for x in self.items], np.int64)
-        self.marks = {int(w): np.unique(np.concatenate([s for s, n in zip(self.shingles, size, strict=True) if min(n, width) == w]))
-                      for w in np.unique(np.minimum(size, width)) if w}
-        self.prints = np.zeros(len(size), np.uint64)
-        self.blocks: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for n in np.unique(size[size > 0]):
-            some = np.flatnonzero(size == n)
-            self.prints[some] = [fingerprints(votes(self.items[k]), np.array([0]), int(n))[0] for k in some]
-            keys = self._keys(self.prints[some])[:, :, None] ^ _FLIPS
-            order = np.argsort(keys, axis=None)
-            self.blocks[int(n)] = keys.ravel()[order], np.broadcast_to(some[:, None, None], keys.shape).ravel()[order]
-
-    @staticmethod
-    def _keys(prints: np.ndarray) -> np.ndarray:
-        """The eight bytes of each fingerprint, marked with their place."""
-        return prints.view(np.uint8).reshape(-1, 8).astype(np.uint64) | (np.arange(8, dtype=np.uint64) << np.uint64(8))
+        self.prints = np.array([fingerprints(votes(x), np.array([0]), len(x))[0] for x in self.items], np.uint64)
+        # Shingles of each width with the items that hold them, in order.
+        self.marks: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for w in np.unique(np.minimum(size[size > 0], width)):
+            some = np.flatnonzero(np.minimum(size, width) == w)
+            names = [np.unique(self.shingles[k]) for k in some]
+            marks, items = np.concatenate(names), np.repeat(some, [len(x) for x in names])
+            order = np.argsort(marks, kind="stable")
+            self.marks[int(w)] = marks[order], items[order]
 
     def passages(self, words: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
         """Item number, first word and similarity of the best window of each item found in a text."""
-        for width, marks in self.marks.items():
+        running = None
+        for width, (marks, items) in self.marks.items():
             if len(words) < width:
                 continue
-            own = shingle_hashes(words, width) if len(words) > width else shingle_hashes(words, len(words))
-            at = np.minimum(np.searchsorted(marks, own), len(marks) - 1)
-            hits = np.flatnonzero(marks[at] == own)
-            if len(hits):
-                yield from self._around(words, hits, width, least)
-
-    def _around(self, words: np.ndarray, hits: np.ndarray, width: int, least: float) -> Iterator[tuple[int, int, float]]:
-        running = None
-        for size, (keys, items) in self.blocks.items():
-            if min(size, self.width) != width:
+            own = shingle_hashes(words, width)
+            low = np.minimum(np.searchsorted(marks, own), len(marks) - 1)
+            hits = np.flatnonzero(marks[low] == own)
+            if not len(hits):
                 continue
-            # Every window of this size that holds a shared shingle; at a text's edges the nearest whole one.
-            size_here = min(size, len(words))
-            change = np.zeros(len(words) + 2, np.int32)
-            last = len(words) - size_here
-            np.add.at(change, np.clip(hits - (size_here - width), 0, last), 1)
-            np.add.at(change, np.minimum(hits, last) + 1, -1)
-            starts = np.flatnonzero(np.cumsum(change) > 0)
-            running = votes(words) if running is None else running
-            prints = fingerprints(running, starts, size_here)
-            wanted = self._keys(prints)
-            low, high = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
-            count = (high - low).ravel()
-            entry = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low.ravel(), count)
-            pairs = np.unique(np.stack([items[entry], np.repeat(np.repeat(np.arange(len(starts)), 8), count)]), axis=1)
-            apart = np.bitwise_count(self.prints[pairs[0]] ^ prints[pairs[1]])
-            pairs, apart = pairs[:, apart <= RADIUS], apart[apart <= RADIUS]
-            for item in np.unique(pairs[0]):
-                mine = np.flatnonzero(pairs[0] == item)
-                best = (0.0, 0)
-                for k in mine[np.argsort(apart[mine], kind="stable")]:
-                    start = int(starts[pairs[1, k]])
-                    same = weighted_similarity(shingle_hashes(words[start : start + size_here], width), self.shingles[item])
-                    best = max(best, (same, -start))
-                    if same == 1:
-                        break
-                if best[0] >= least:
-                    yield int(item), -best[1], best[0]
+            low = low[hits]
+            count = np.searchsorted(marks, own[hits], "right") - low
+            holders = items[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - low, count)]
+            order = np.argsort(holders, kind="stable")
+            found, first = np.unique(holders[order], return_index=True)
+            for item, at in zip(found, np.split(np.repeat(hits, count)[order], first[1:]), strict=True):
+                starts, bounds, size = self._windows(len(words), item, at, width, least)
+                if len(starts):
+                    running = votes(words) if running is None else running
+                    apart = np.bitwise_count(self.prints[item] ^ fingerprints(running, starts, size))
+                    best = (0.0, 0)
+                    for k in np.lexsort((apart, -bounds)):
+                        if bounds[k] < best[0] or best[0] == 1:
+                            break
+                        start = int(starts[k])
+                        best = max(best, (weighted_similarity(shingle_hashes(words[start : start + size], width), self.shingles[item]), -start))
+                    if best[0] >= least:
+                        yield int(item), -best[1], best[0]
+
+    def _windows(self, length: int, item: int, at: np.ndarray, width: int, least: float) -> tuple[np.ndarray, np.ndarray, int]:
+        """Starts, bounds and size of the windows that may be similar enough, from the places ``at`` of the item's shingles."""
+        size = min(len(self.items[item]), length)
+        reach = size - width
+        total = reach + 1 + len(self.shingles[item])
+        most = min(len(at), reach + 1)
+        if most / (total - most) < least:
+            return at[:0], at[:0], size
+        starts = np.arange(max(0, at[0] - reach), min(length - size, at[-1]) + 1)
+        common = np.searchsorted(at, starts + reach, "right") - np.searchsorted(at, starts)
+        bounds = common / (total - common)
+        some = (common > 0) & (bounds >= least)
+        return starts[some], bounds[some], size
 
 
 def _search(index: PassageIndex, similarity: float) -> Callable[..., Column]:
