@@ -39,3 +39,18 @@ def test_repeated_rows_and_empty_table(spark):
     got = [r for r in _lines(spark, call, call, (1, "tool", "1", None, "a"), (1, "tool", "2", None, "a")) if r.kind == "call"]
     assert [r.problems for r in got] == [["several results"]]
     assert _lines(spark) == []
+
+
+def test_an_id_used_again_keeps_every_call_and_result(spark):
+    ask = lambda turn, query: (turn, "assistant", "", [("call_0", "search", f'{{"query": "{query}"}}')], None)
+    got = _lines(
+        spark, ask(1, "x"), (2, "tool", "one", None, "call_0"), ask(3, "lost"), ask(5, "$call_0"), (6, "tool", "two", None, "call_0"),
+        ask(7, "p"), ask(7, "q"), (8, "tool", "three", None, "call_0"), (8, "tool", "four", None, "call_0"), (8, "tool", "more", None, "call_0"))
+    calls = sorted((r.turn, r.line) for r in got if r.kind == "call")
+    line = lambda query, result: f'{{"arguments":{{"query":"{query}"}},"id":"call_0","name":"search"{result}}}'
+    assert calls == [
+        (1, line("x", ',"result":"one"')), (3, line("lost", "")), (5, line("$call_0", ',"result":"two"')),
+        (7, line("p", ',"result":"four"')), (7, line("q", ',"result":"more"'))]
+    assert [(r.turn, '"result":"three"' in r.line) for r in got if r.kind == "result"] == [(8, True)]
+    assert {r.turn: r.depth for r in got if r.kind == "call"} == {1: 0, 3: 0, 5: 1, 7: 0}
+    assert not any("waits for itself" in r.problems for r in got)
