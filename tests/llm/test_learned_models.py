@@ -72,6 +72,14 @@ def test_language_model_matches_plain_counts_and_beats_them(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) + 0.1 * sum(r.n_tokens for r in held_out)
 
 
+def test_language_model_with_a_table_delivered_twice(spark):
+    # Both parts begin with the same row.
+    parts = spark.sparkContext.parallelize([(1, "one two"), (2, "three"), (1, "one two"), (3, "four five six")], 2)
+    rows = spark.createDataFrame(parts, "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_tokens, r.n_known) for r in language_model.score_language(rows, F.lit(True), rounds=1).collect())
+    assert got == [(1, 3, 3), (1, 3, 3), (2, 2, 2), (3, 4, 4)]
+
+
 def test_language_model_without_rows(spark):
     assert language_model.score_language(documents(spark, []), F.lit(True)).count() == 0
 
