@@ -33,10 +33,16 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, once if its row is repeated."""
-    kept = store(minhash_dedup.near_duplicates(docs).where("kept").groupBy("doc_id").count(), "kept")
-    once = docs.join(kept.where("count = 1"), "doc_id", "left_semi")
-    repeated = docs.join(kept.where("count > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    """The document with the smallest id of each group of near duplicates, once if its row is repeated.
+
+    Documents without an id take part under a number made from their text, above all usual ids.
+    """
+    number = F.expr("coalesce(cast(doc_id as long), 9223372036854775807 - shiftrightunsigned(xxhash64(text), 2))")
+    numbered = docs.withColumn("number", number)
+    found = minhash_dedup.near_duplicates(numbered.select(F.col("number").alias("doc_id"), "text"))
+    kept = store(found.where("kept").groupBy(F.col("doc_id").alias("number")).count(), "kept")
+    once = numbered.join(kept.where("count = 1"), "number", "left_semi")
+    repeated = numbered.join(kept.where("count > 1"), "number", "left_semi").dropDuplicates(["number", "text"])
     return once.select(docs.columns).union(repeated.select(docs.columns))
 
 

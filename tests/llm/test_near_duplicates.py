@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from chainweave.llm import embedding_dedup, minhash_dedup
 from chainweave.llm.components import component_labels
 from tests.llm.helpers import ODD_TEXTS, documents, shingles, smallest_reachable
@@ -82,3 +83,11 @@ def test_filters_find_nearly_all_close_vectors(dimensions, vectors):
 def test_empty_tables(spark):
     assert minhash_dedup.near_duplicates(documents(spark, [])).count() == 0
     assert embedding_dedup.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_pipeline_keeps_documents_without_an_id(spark):
+    text = "a text of some ten words that no other has"
+    rows = [(1, "the first text, which has an id"), (None, "the first text, which has an id"), (None, text), (None, text), (None, "short one")]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {tuple(r) for r in kept} == {rows[0], rows[2], rows[4]}
+    assert len(kept) == 3
