@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainweave.llm import decontamination, embedding_dedup, language_id, language_model, minhash_dedup, piece_codec, sharding, token_counts, toxicity
+from chainweave.llm import (
+    decontamination, embedding_dedup, fill_in_middle, language_id, language_model, minhash_dedup, packing, piece_codec, sharding, token_counts, toxicity)
 from chainweave.llm.unigram import Vocabulary, read_vocabulary
 from chainweave.sources.recorded import table_path
 
@@ -85,3 +86,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Number of tokens of every document."""
     return token_counts.count_tokens(_table(spark, folder, "documents"), _vocabulary(model_file))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Pieces of all documents in sequences of 2048 tokens, by the given tokenizer or the one in the folder that TOKENIZER_DIR names."""
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), file, end_id=1)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fill-in-the-middle form, with hashes of the output and of the text restored from it."""
+    moved = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    return moved.withColumn("restored", fill_in_middle.restored_column()).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.col("restored.sha256").alias("restored_sha256"))
