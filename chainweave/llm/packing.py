@@ -58,6 +58,11 @@ def placements(histogram: Mapping[int, int], capacity: int) -> np.ndarray:
     return np.sort(np.array(placed, PLACEMENT), order=["length", "rank"])
 
 
+def _small(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Views of few rows each, so that a task holds the tokens of few documents."""
+    return (batch.slice(k, rows) for batch in batches for k in range(0, batch.num_rows, rows))
+
+
 def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
     """Token ids of every document and its place among those of its task.
 
@@ -69,7 +74,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int, cap
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part = worker_tokenizer(tokenizer_file), TaskContext.get().partitionId()
         end, seen, full = np.array([end_id], ID).tobytes(), np.zeros(capacity, np.int64), 0
-        for batch in batches:
+        for batch in _small(batches):
             ids = [x + end for x in tokenizer.ids(t.as_py() or "" for t in batch.column("text"))]
             n = np.array([len(x) // ID.itemsize for x in ids], np.int64)
             rest, place = n % capacity, np.empty(len(n), np.int64)
@@ -97,7 +102,8 @@ def _ranked(encoded: DataFrame, capacity: int) -> DataFrame:
     fulls = by_part.select("part", F.coalesce(F.sum("full").over(
         Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("full_before"))
     tasks = rests.groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("rest", "before"))).alias("before")).join(fulls, "part")
-    return encoded.join(tasks, "part").select(
+    # Written, its size is known, so the token ids are only shuffled if it's too large to broadcast.
+    return encoded.join(store(tasks, "tasks"), "part").select(
         "doc_id", "ids", "doc_tokens", "rest", (F.col("place") + F.col("before")[F.col("rest")]).alias("rank"),
         (F.col("full") + F.col("full_before")).alias("full"))
 
@@ -121,7 +127,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, capac
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = np.searchsorted(plan["length"], np.arange(capacity + 1))
         names = ["start", "length", "sequence_id", "offset"]
-        for batch in batches:
+        for batch in _small(batches):
             rows, pieces, cut = [], [], []
             numbers = zip(*(batch.column(c).to_numpy() for c in ("doc_tokens", "rest", "rank", "full")))
             for row, (n, rest, rank, full) in enumerate(numbers):
