@@ -17,6 +17,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on whichever file system the path names."""
+    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(name.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(name))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one named table with its declared schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
