@@ -429,6 +429,53 @@ FROM cls GROUP BY ALL
 """
 
 
+# Each row lives from its own commit until the first later one that starts at or below its height.
+ARCHIVE_CHANGE_FEED_SQL = f"""
+WITH {ARCHIVE_CTE},
+life AS (
+  SELECT DISTINCT c.chain_id, c.block_number, c.hash, c.publish_seq AS born,
+         (SELECT min(p.publish_seq) FROM publish_log p
+          WHERE p.chain_id = c.chain_id AND p.publish_seq > c.publish_seq AND p.first_block <= c.block_number) AS died
+  FROM committed c),
+up AS (SELECT chain_id, born AS publish_seq, block_number, hash FROM life),
+down AS (SELECT chain_id, died AS publish_seq, block_number, hash FROM life WHERE died IS NOT NULL)
+SELECT *, 'added' AS change FROM (SELECT * FROM up EXCEPT SELECT * FROM down)
+UNION ALL
+SELECT *, 'removed' AS change FROM (SELECT * FROM down EXCEPT SELECT * FROM up)
+"""
+
+# Every height is listed, given its reasons, and numbered so that neighbours with equal ones fall together.
+REFETCH_PLAN_SQL = f"""
+WITH {GOOD_REPLIES_CTE}, {FAILURE_CTE},
+head AS (SELECT chain_id, max({hexlong('result_hex')}) AS h FROM req
+         WHERE method = 'eth_blockNumber' AND error_variant IS NULL AND NOT deadline_exceeded GROUP BY chain_id),
+span AS (SELECT c.chain_id, min(block_number) AS lo, greatest(max(block_number), max(h)) AS hi FROM chosen c LEFT JOIN head USING (chain_id) GROUP BY c.chain_id),
+heights AS (SELECT chain_id, unnest(generate_series(lo, hi)) AS n FROM span),
+reply AS (
+  SELECT h.chain_id, h.n, c.request_id FROM heights h JOIN cls c
+    ON c.chain_id = h.chain_id AND c.method = 'eth_getLogs' AND NOT c.failed AND h.n BETWEEN c.first_block AND c.last_block
+  QUALIFY row_number() OVER (PARTITION BY h.chain_id, h.n ORDER BY c.started_at DESC, c.request_id DESC) = 1),
+attached AS (SELECT DISTINCT l.chain_id, lower(l.block_hash) AS bh FROM rpc_logs l JOIN req r ON r.request_id = l.request_id
+             WHERE r.method = 'eth_getLogs' AND r.error_variant IS NULL),
+reasons AS (
+  SELECT h.chain_id, h.n, CASE WHEN c.hash IS NULL THEN ['missing'] ELSE list_filter([
+    CASE WHEN EXISTS (SELECT 1 FROM rpc_logs l WHERE l.request_id = r.request_id AND l.chain_id = h.chain_id AND {hexlong('l.block_number')} = h.n
+                      AND lower(l.block_hash) <> lower(c.hash)) THEN 'fork_logs' END,
+    CASE WHEN regexp_matches(c.logs_bloom, '^0x.*[1-9a-fA-F]') AND NOT EXISTS
+         (SELECT 1 FROM attached a WHERE a.chain_id = h.chain_id AND a.bh = lower(c.hash)) THEN 'lost_logs' END,
+    CASE WHEN EXISTS (SELECT 1 FROM (SELECT unnest(c.transactions) AS x) WHERE x IS NOT NULL AND lower(x) NOT IN
+         (SELECT lower(t.hash) FROM rpc_transactions t WHERE t.request_id = c.request_id)) THEN 'lost_transactions' END,
+    CASE WHEN r.request_id IS NULL THEN 'no_log_reply' END,
+    CASE WHEN lower(c.parent_hash) <> lower(b.hash) THEN 'unlinked' END], lambda x: x IS NOT NULL) END AS reasons
+  FROM heights h LEFT JOIN chosen c ON c.chain_id = h.chain_id AND c.block_number = h.n
+  LEFT JOIN chosen b ON b.chain_id = h.chain_id AND b.block_number = h.n - 1
+  LEFT JOIN reply r ON r.chain_id = h.chain_id AND r.n = h.n)
+SELECT chain_id, min(n) AS first_block, max(n) AS last_block, reasons
+FROM (SELECT *, n - row_number() OVER (PARTITION BY chain_id, reasons ORDER BY n) AS run FROM reasons WHERE len(reasons) > 0)
+GROUP BY chain_id, reasons, run
+"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Job name to reference SQL."""
     return {
@@ -469,5 +516,7 @@ def oracle_statements() -> dict[str, str]:
         "off_chain_logs": OFF_CHAIN_LOGS_SQL,
         "canonicalize_hex": CANONICALIZE_HEX_SQL,
         "reorg_history": REORG_HISTORY_SQL,
+        "archive_change_feed": ARCHIVE_CHANGE_FEED_SQL,
+        "refetch_plan": REFETCH_PLAN_SQL,
         "provider_health_by_hour": PROVIDER_HEALTH_BY_HOUR_SQL,
     }

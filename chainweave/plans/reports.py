@@ -17,6 +17,7 @@ from chainweave.operators import activity
 from chainweave.operators import archive as arc
 from chainweave.operators import assemble as asm
 from chainweave.operators import chain as ch
+from chainweave.operators import history, refetch
 from chainweave.operators import normalize as nz
 from chainweave.operators import quality as ql
 from chainweave.operators import replies as rp
@@ -528,3 +529,15 @@ def fee_market_by_hour(spark: SparkSession, root: str) -> DataFrame:
 def contract_events_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Events per contract, first topic and hour of the resolved chain."""
     return activity.contract_events_by_hour(canonical(Tables(spark, root)))
+
+
+def archive_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Blocks that each commit added to the current chain and took off it."""
+    t = Tables(spark, root)
+    return history.change_feed(t.block_archive, t.publish_log)
+
+
+def refetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of heights that must be fetched again, with the reasons."""
+    t = Tables(spark, root)
+    return refetch.refetch_plan(chosen(t), t.rpc_transactions, t.rpc_logs, t.request_log)

@@ -68,7 +68,8 @@ def follow_step(spark: SparkSession, batch: DataFrame, epoch: int, store_root: s
     above_tail(blocks, F.col("requested_block")).write.parquet(f"{target}/rpc_blocks")
     above_tail(txs, hex_to_long("block_number")).write.parquet(f"{target}/rpc_transactions")
     above_tail(logs, hex_to_long("block_number")).write.parquet(f"{target}/rpc_logs")
-    rp.quarantine(ready_blocks, reqs).write.parquet(f"{target}/quarantine")
+    judged = complete_requests(prev["rpc_blocks"], prev["request_log"])  # in an earlier micro-batch
+    rp.quarantine(ready_blocks.join(judged, "request_id", "left_anti"), reqs).write.parquet(f"{target}/quarantine")
     spark.createDataFrame(broken, "chain_id bigint, block_number bigint").write.parquet(f"{target}/broken")
     fetches = reqs.where("first_block is not null")  # others, such as head polls, say nothing about blocks
     above_tail(fetches, F.col("last_block")).write.parquet(f"{target}/request_log")

@@ -34,7 +34,10 @@ def test_backfill_writes_consecutive_chain_and_rerun_adds_nothing(spark, small,
     window = ingest.latest_window(spark, store)
     assert window.groupBy("chain_id").count().where("count > 200").count() == 0
     before = links(resolved)
+    bad = sorted(spark.read.parquet(table_path(store, "quarantine")).collect())
+    assert bad == sorted(reports.quarantined_batches(spark, small).select("request_id", "chain_id", "provider", "n_rows", "reason").collect())
     again = ingest.backfill(spark, small, store)
+    assert sorted(spark.read.parquet(table_path(store, "quarantine")).collect()) == bad
     assert again.commits.count() == 0
     assert again.blocks.count() == blocks.count()
     assert links(ingest.resolved_chain(spark, store)) == before
@@ -50,6 +53,18 @@ def test_backfill_refuses_a_broken_chain(spark, small, scratch):
     assert not ingest.table_exists(spark, store, "block_archive")
 
 
+def test_a_shorter_branch_leaves_a_full_window(spark, small, scratch):
+    store, k = f"{scratch}/store", 4
+    records = ingest.chosen_records(Tables(spark, small)).where("chain_id = 42161")
+    ingest.publish(spark, records, store, ingest.latest_window(spark, store), k)
+    window = ingest.latest_window(spark, store)
+    fork = window.agg(F.min("block_number")).first()[0] + 1
+    ingest.publish(spark, records.where(F.col("block_number") == fork), store, window.where(F.col("block_number") < fork), k)
+    chain = {r.block_number: r.hash for r in ingest.resolved_chain(spark, store).collect()}
+    saved = {r.block_number: r.block_hash for r in ingest.latest_window(spark, store).collect()}
+    assert max(chain) == fork and saved == {n: chain[n] for n in range(fork - k + 1, fork + 1)}
+
+
 def expected_resolution(spark, root):
     t = Tables(spark, root)
     canon = {(r.chain_id, r.block_number): (r.hash, r.parent_hash) for r in reports.canonical(t).collect()}

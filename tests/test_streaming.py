@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from chainweave.plans import ingest, reports
 from chainweave.sources.recorded import Tables, read_stream, read_table, table_path
 from chainweave.streaming import follow, metrics, release, reorgs
+from chainweave.streaming.epochs import EpochStore
 
 
 def land(df, landing, name):
@@ -70,6 +71,16 @@ def test_a_broken_chain_does_not_hold_up_the_others(spark, small, scratch):
     assert got == {tuple(r) for r in chosen if r.chain_id != 1}
 
 
+def test_following_quarantines_each_bad_batch_once(spark, small, scratch):
+    names, landing = ("rpc_blocks", "rpc_transactions", "rpc_logs", "request_log"), f"{scratch}/landing"
+    for part in range(3):
+        for name in names:
+            land(read_table(spark, small, name).where(F.abs(F.xxhash64("request_id")) % 3 == part), landing, name)
+    run(follow.follow_job(spark, *[read_stream(spark, landing, n, 1) for n in names], f"{scratch}/store", f"{scratch}/state", f"{scratch}/ck"))
+    written = EpochStore(spark, f"{scratch}/state", final="request_log").read("quarantine", release.QUARANTINE_SCHEMA)
+    assert sorted(r.request_id for r in written.collect()) == sorted(r.request_id for r in reports.quarantined_batches(spark, small).collect())
+
+
 def test_live_request_counts_ignore_repeats_and_keep_late_rows(spark, small, scratch):
     requests = read_table(spark, small, "request_log")
     landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
