@@ -38,11 +38,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Piece ids of every document, and whether they decode to the same text."""
-    vocabulary = _vocabulary(model_file)
-    encoded = piece_codec.encode_texts(_table(spark, folder, "documents"), vocabulary)
-    decoded = piece_codec.decode_pieces(encoded.withColumn("ids", F.col("piece_ids")), vocabulary)
-    return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_pieces"), F.col("ids").alias("piece_ids"), (F.crc32("text") == F.col("text_crc32")).alias("round_trip"))
+    encoded = piece_codec.encode_texts(_table(spark, folder, "documents"), _vocabulary(model_file))
+    return encoded.select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", (F.col("decoded_crc32") == F.col("text_crc32")).alias("round_trip"))
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

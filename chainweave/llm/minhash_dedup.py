@@ -11,9 +11,10 @@
    large groups of copies cost a comparison each. The joint likelihood of the
    registers tells which pairs are worth comparing in full.
    What stays in another component than the rest of a bucket is then compared with
-   every member outside its own component: by registers within the tasks, which
-   pass on only pairs similar enough. So no link between components is left out.
-5. Links are confirmed on the full sets and followed to the smallest id.
+   every member outside its own component, within tasks that hold the full sets. A
+   task passes on one confirmed link for each component that it joins to another,
+   so no connection is left out and a group of copies never makes all its pairs.
+5. Links are followed to the smallest id.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ STEP, RATE, TOP = 1.001, 20.0, 65535
 MARGIN = 0.15
 # Outsiders and members of a bucket that a task compares with each other, about.
 BLOCK = 1000
+# Shingles of the outsiders, and of the members, that such a task holds, about.
+BLOCK_SHINGLES = 2 << 20
 
 _random = np.random.default_rng(20240229)
 _XOR = _random.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
@@ -152,11 +155,11 @@ def _links(documents: DataFrame, sketches: DataFrame, width: int, percent: int)
     """Pairs that connect all classes which any links connect, and no others."""
     bytes_each = 2 * BAND
     bands = sketches.select(
-        F.col("class_id").alias("id"),
+        F.col("class_id").alias("id"), "n_shingles",
         F.explode(F.expr(
             f"transform(sequence(0, {REGISTERS // BAND - 1}), i -> struct(i band, xxhash64(i, substring(registers, i * {bytes_each} + 1, {bytes_each})) bucket))"
         )).alias("at"),
-    ).select("id", "at.*")
+    ).select("id", "n_shingles", "at.*")
     shared = store(bands.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"), "buckets")
     mates = store(bands.join(shared, "bucket"), "bucket-members")
     ids = mates.select(F.col("id").alias("doc_id")).distinct()
@@ -170,17 +173,21 @@ def _links(documents: DataFrame, sketches: DataFrame, width: int, percent: int)
     # Then all pairs of a bucket that are still in different components.
     labels = store(component_labels(links), "labels")
     placed = store(
-        mates.select("bucket", "band", "id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")), "placed")
-    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+        mates.select("bucket", "band", "id", "n_shingles").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")), "placed")
+    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("held"))
+    blocks = f"greatest(ceil(({{n}}) / {BLOCK}), ceil(({{held}}) / {BLOCK_SHINGLES}))"
     mixed = store(
-        sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts"), F.sum("n").alias("n"))
-        .where("parts > 1").selectExpr("bucket", "most.component main", f"ceil(n / {BLOCK}) inner", f"ceil((n - most.n) / {BLOCK}) outer"), "mixed-buckets")
+        sizes.groupBy("bucket").agg(F.max(F.struct("n", "component", "held")).alias("most"), F.count("*").alias("parts"), F.sum("n").alias("n"), F.sum("held").alias("held"))
+        .where("parts > 1").selectExpr(
+            "bucket", "most.component main", f"{blocks.format(n='n', held='held')} inner", f"{blocks.format(n='n - most.n', held='held - most.held')} outer"),
+        "mixed-buckets")
     apart = (
-        _dealt(placed.join(mixed, "bucket"))
+        _dealt(placed.drop("n_shingles").join(mixed, "bucket"))
         .join(sketches.select(F.col("class_id").alias("id"), "n_shingles", "registers"), "id")
-        .groupBy("bucket", "row", "column").applyInArrow(_pairs_apart(percent), "a long, b long")
+        .join(sets.select(F.col("doc_id").alias("id"), "shingles"), "id")
+        .groupBy("bucket", "row", "column").applyInArrow(_joining_links(percent), "a long, b long")
     )
-    return labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(_confirmed(apart, sets, percent))
+    return labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(apart)
 
 
 def _dealt(members: DataFrame) -> DataFrame:
@@ -199,28 +206,36 @@ def _dealt(members: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_apart(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Pairs of a bucket in different components that may reach the similarity, in the first band they share."""
+def _joining_links(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links of a bucket that join its components, one for each that is joined, confirmed on the full sets."""
     least = percent / 100 - MARGIN
 
     def run(rows: pa.Table) -> pa.Table:
         ids, component, main, size, band = (rows.column(x).to_numpy() for x in ("id", "component", "main", "n_shingles", "band"))
         member, outsider = (rows.column(x).to_numpy(zero_copy_only=False) for x in ("member", "outsider"))
         registers = np.frombuffer(b"".join(rows.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        found = [np.zeros((2, 0), np.int64)]
+        shingles = rows.column("shingles").combine_chunks()
+        at, values = shingles.offsets.to_numpy(), shingles.values.to_numpy()
+        joined, found = np.unique(component, return_inverse=True)[1], []
         for k in np.flatnonzero(outsider):
             # Two outsiders meet once, at the smaller id.
-            other = member & (component != component[k]) & ((component == main) | (ids > ids[k])) & (100 * np.minimum(size, size[k]) >= percent * np.maximum(size, size[k]))
+            other = member & (joined != joined[k]) & ((component == main) | (ids > ids[k])) & (100 * np.minimum(size, size[k]) >= percent * np.maximum(size, size[k]))
             other = np.flatnonzero(other)
             same = registers[other] == registers[k]
-            near = same.sum(1) >= (least - 0.02) * REGISTERS  # equal registers alone nearly tell the similarity
+            equal = same.sum(1)
+            near = equal >= (least - 0.02) * REGISTERS  # equal registers alone nearly tell the similarity
             near &= same.reshape(len(other), REGISTERS // BAND, BAND).all(2).argmax(1) == band[k]
-            other = other[near]
+            other = other[near][np.argsort(-equal[near], kind="stable")]
             if len(other):
                 mine = np.broadcast_to(registers[k], (len(other), REGISTERS))
                 other = other[joint_similarity(mine, registers[other], np.full(len(other), size[k]), size[other]) >= least]
-                found.append(np.stack([np.full(len(other), ids[k]), ids[other]]))
-        a, b = np.concatenate(found, 1)
+            for m in other:
+                if joined[m] != joined[k]:
+                    common = len(np.intersect1d(values[at[k] : at[k + 1]], values[at[m] : at[m + 1]], assume_unique=True))
+                    if 100 * common >= percent * (size[k] + size[m] - common):
+                        found.append((ids[k], ids[m]))
+                        joined[joined == joined[m]] = joined[k]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
     return run

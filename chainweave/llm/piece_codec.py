@@ -16,6 +16,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from chainweave.llm.unigram import MARK, WORDS, PieceFinder, Vocabulary
 
 CHUNK_CHARS = 1 << 15
 # Words whose pieces a worker process remembers; it starts anew beyond them.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
 IMPOSSIBLE = -(1 << 60)
 
 
@@ -126,12 +127,24 @@ def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(at, np.concatenate([*rows, np.zeros(0, np.int32)]).astype(np.int32))
 
 
+class PieceDecoder:
+    """Puts texts together from piece ids."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.prefix = int(vocabulary.dummy_prefix)
+        self.pieces = {k: p.replace(MARK, " ").encode("utf-8", "surrogatepass") for k, p in vocabulary.texts.items()}
+        self.pieces |= {k: bytes([b]) for b, k in enumerate(vocabulary.bytes)}
+
+    def text(self, ids: list[int]) -> bytes:
+        return b"".join([self.pieces.get(k, b"") for k in ids])[self.prefix :]
+
+
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary, chunk: int = CHUNK_CHARS) -> DataFrame:
     """Piece ids of each document.
 
     Reads only ``doc_id`` and ``text``. Returns a row for each input row:
-    ``doc_id``, ``piece_ids`` and ``text_crc32`` of the text. Null and empty texts
-    have no pieces.
+    ``doc_id``, ``piece_ids``, ``text_crc32`` of the text and ``decoded_crc32`` of
+    what the pieces decode to. Null and empty texts have no pieces.
     """
     chunk = max(chunk, vocabulary.longest)
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_crc32", F.crc32("text"))
@@ -141,17 +154,23 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, chunk: int = CHUN
         encoder = _encoder(vocabulary)
         for batch in batches:
             names = [x for x in batch.schema.names if x != "text"]
-            for k in range(0, batch.num_rows, 1000):
-                part = batch.slice(k, 1000)
-                marked = vocabulary.marked if "part" not in names else str
-                ids = [encoder.encode(marked(x.as_py())) for x in part.column("text")]
-                yield pa.RecordBatch.from_arrays([*(part.column(x) for x in names), _lists(ids)], [*names, "piece_ids"])
-
-    short = rows.where(F.length("text") < chunk).mapInArrow(encode, f"doc_id {kind}, text_crc32 long, piece_ids array<int>")
+            for k in range(0, batch.num_rows, 250):
+                part = batch.slice(k, 250)
+                columns = [part.column(x) for x in names]
+                if "part" in names:
+                    yield pa.RecordBatch.from_arrays([*columns, _lists([encoder.encode(x.as_py()) for x in part.column("text")])], [*names, "piece_ids"])
+                    continue
+                ids = [encoder.encode(vocabulary.marked(x.as_py())) for x in part.column("text")]
+                decoded = pa.array([crc32(decoder.text(x.tolist())) for x in ids], pa.int64())
+                yield pa.RecordBatch.from_arrays([*columns, _lists(ids), decoded], [*names, "piece_ids", "decoded_crc32"])
+
+    decoder = PieceDecoder(vocabulary)
+    short = rows.where(F.length("text") < chunk).mapInArrow(encode, f"doc_id {kind}, text_crc32 long, piece_ids array<int>, decoded_crc32 long")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for k in range(batch.num_rows):
+                (row,) = batch.slice(k, 1).to_pylist()
                 text, before = vocabulary.marked(row.pop("text")), False
                 for part, (start, end, across) in enumerate(cuts(text, chunk)):
                     ahead = text[end : end + vocabulary.longest - 1] if across else ""
@@ -167,7 +186,9 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, chunk: int = CHUN
     joined = alone.union(_across_cuts(parts.where("before or across"), vocabulary))
     ids = joined.groupBy("row").agg(F.expr("flatten(transform(array_sort(collect_list(struct(part, piece_ids))), x -> x.piece_ids))").alias("piece_ids"))
     names = parts.where("part = 0").select("row", "doc_id", "text_crc32")
-    return short.select("doc_id", "piece_ids", "text_crc32").union(names.join(ids, "row").select("doc_id", "piece_ids", "text_crc32"))
+    long_texts = decode_pieces(names.join(ids, "row").withColumn("ids", F.col("piece_ids")), vocabulary)
+    return short.select("doc_id", "piece_ids", "text_crc32", "decoded_crc32").union(
+        long_texts.select("doc_id", F.col("ids").alias("piece_ids"), "text_crc32", F.crc32("text")))
 
 
 def _across_cuts(parts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -234,12 +255,11 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The mark U+2581 decodes to a space, so a text that held it itself changes.
     """
-    table = {k: p.replace(MARK, " ").encode("utf-8", "surrogatepass") for k, p in vocabulary.texts.items()} | {k: bytes([b]) for b, k in enumerate(vocabulary.bytes)}
+    decoder = PieceDecoder(vocabulary)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join([table.get(k, b"") for k in x.values.to_pylist()] if x.is_valid else [])[vocabulary.dummy_prefix :].decode("utf-8", "replace")
-                     for x in batch.column("piece_ids")]
+            texts = [decoder.text(x.values.to_pylist() if x.is_valid else []).decode("utf-8", "replace") for x in batch.column("piece_ids")]
             others = [x for x in batch.schema.names if x != "piece_ids"]
             yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in others), pa.array(texts, pa.string())], [*others, "text"])
 
