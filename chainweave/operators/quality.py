@@ -203,26 +203,28 @@ def label_chains(df: DataFrame, chain_col: str = "chain_id") -> DataFrame:
     return df.withColumn("network", F.coalesce(names[F.col(chain_col)], F.lit(UNKNOWN_NETWORK)))
 
 
+HEIGHT_BIN = 1_000  # heights that requests and expectations are matched within
+
+
 def audit_providers(providers: DataFrame, log_expectations: DataFrame, request_log: DataFrame,
                     rpc_logs: DataFrame, rpc_transactions: DataFrame) -> DataFrame:
     """Check each provider's served log counts against known per-transaction counts.
 
-    Expectations are a fixed, operator-supplied handful per chain, so they are
-    broadcast for the range match against served log requests.
+    Requests and expectations meet in bins of ``HEIGHT_BIN`` heights, so the range
+    match is an equi-join that stays shuffled however many expectations there are.
     """
     exp = log_expectations.select("chain_id", F.lower("transaction_hash").alias("tx"), "expected_logs").distinct()
     heights = (rpc_transactions.select("chain_id", F.lower("hash").alias("tx"), hex_to_long("block_number").alias("h"))
-               .join(F.broadcast(exp.select("chain_id", "tx")), ["chain_id", "tx"], "left_semi")
+               .join(exp.select("chain_id", "tx"), ["chain_id", "tx"], "left_semi")
                .where(F.col("h").isNotNull())
                .groupBy("chain_id", "tx").agg(F.min("h").alias("h")))
-    exp_h = exp.join(heights, ["chain_id", "tx"])
+    exp_h = exp.join(heights, ["chain_id", "tx"]).withColumn("bin", F.expr(f"h div {HEIGHT_BIN}"))
     served = (classified_requests(request_log)
               .where(~F.col("failed") & (F.col("method") == "eth_getLogs"))
               .select("request_id", "provider", "chain_id", "first_block", "last_block"))
-    checks = served.join(
-        F.broadcast(exp_h),
-        (served["chain_id"] == exp_h["chain_id"]) & (served["first_block"] <= exp_h["h"]) & (exp_h["h"] <= served["last_block"]),
-    ).select("request_id", "provider", exp_h["chain_id"].alias("chain_id"), "tx", "expected_logs")
+    bins = F.sequence(F.expr(f"first_block div {HEIGHT_BIN}"), F.expr(f"last_block div {HEIGHT_BIN}"))
+    checks = (served.where("first_block <= last_block").withColumn("bin", F.explode(bins)).join(exp_h, ["chain_id", "bin"])
+              .where("h between first_block and last_block").select("request_id", "provider", "chain_id", "tx", "expected_logs"))
     logs = rpc_logs.select("request_id", F.lower("transaction_hash").alias("tx"), hex_to_long("log_index").alias("log_index"))
     actual = (checks.join(logs, ["request_id", "tx"], "left")
               .groupBy("provider", "chain_id", "tx", "expected_logs")
