@@ -194,7 +194,7 @@ def pending_ranges(chains: DataFrame, checkpoint_heads: DataFrame, chain_heads:
                   .when(F.col("ck_head") < start,
                         F.raise_error(F.lit("checkpoint head is below the start height")).cast("bigint"))
                   .otherwise(F.col("ck_head") + 1))
-    to_block = F.col("chain_head") if stop is None else F.least(F.col("chain_head"), F.lit(stop))
+    to_block = F.col("chain_head") if stop is None else F.when(F.col("chain_head").isNotNull(), F.least("chain_head", F.lit(stop)))
     res = (chains.select("chain_id").distinct()
            .join(per_chain(checkpoint_heads.select("chain_id", "ck_head")), "chain_id", "left")
            .join(per_chain(chain_heads.select("chain_id", "chain_head")), "chain_id", "left")

@@ -181,7 +181,11 @@ LOG_COLUMNS = [
 
 
 def normalize_logs(rpc_logs: DataFrame, request_log: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One log per chain, block hash and log index; pending logs (no block hash) are dropped."""
-    keys, order = ["chain_id", "block_hash", "log_index"], ["fetched_at", "request_id"]
+    """One log per chain, block hash and log index; pending logs (no block hash) are dropped.
+
+    Different logs of one reply can lack an index; the greatest of them is kept, whatever order they come in.
+    """
+    keys = ["chain_id", "block_hash", "log_index"]
+    order = ["fetched_at", "request_id", *(c for c in columns or LOG_COLUMNS if c not in (*keys, "fetched_at", "request_id"))]
     fields = log_fields(good_log_rows(rpc_logs, request_log).where(F.col("block_hash").isNotNull()))
     return pick_latest(_keep(fields, keys, order, columns), keys, order)

@@ -47,6 +47,12 @@ def test_stop_caps_the_range(spark):
     assert (row.from_block, row.to_block, row.n_pending) == (10, 15, 6)
 
 
+def test_a_chain_without_a_known_head_has_nothing_to_fetch(spark):
+    chains, cks, tips = heads(spark, None)
+    [row] = ch.pending_ranges(chains, cks, tips.where("false"), start=10, stop=15).collect()
+    assert (row.to_block, row.n_pending) == (None, 0)
+
+
 def test_checkpoint_below_start_is_an_error(spark):
     with pytest.raises(Exception, match="below the start height"):
         ch.pending_ranges(*heads(spark, 5), start=10).collect()

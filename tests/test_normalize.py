@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from chainweave.operators import normalize
 from chainweave.plans import reports
+from chainweave.sources.recorded import Tables
 
 import brute
 
@@ -91,3 +95,12 @@ def test_decode_quantities(spark, small):
         bad = sum(1 for f in ("value", "gas", "gas_price", "nonce", "v")
                   if t[f] is not None and not brute.QTY.fullmatch(t[f]))
         assert r.n_invalid == bad
+
+
+def test_logs_without_an_index_are_chosen_alike_in_any_order(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/odd")
+    rows = t.rpc_logs.where("log_index is null and block_hash is not null")
+    assert rows.groupBy("request_id", "block_hash").count().where("count > 1").count() > 0
+    kept = [sorted(map(repr, normalize.normalize_logs(df, t.request_log).collect())) for df in (
+        rows.coalesce(1).sortWithinPartitions("data"), rows.coalesce(1).sortWithinPartitions(F.desc("data")))]
+    assert kept[0] == kept[1]
