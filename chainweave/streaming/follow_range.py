@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,16 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from chainweave.functions.hexcodec import hex_to_long
 from chainweave.operators import archive as arc
 from chainweave.operators.chain import DEFAULT_WINDOW
 from chainweave.operators.normalize import log_fields, transaction_fields
-from chainweave.operators.replies import element_is_valid, pick_latest
+from chainweave.operators.replies import pick_latest
 from chainweave.sources.recorded import path_exists
+from chainweave.streaming.reply_batches import PATIENCE_MS, Batch, Reply, ReplyBatches, reply_events, whole_numbers
 
 BATCH, TASK_LIMIT = 5, 30  # heights a request asks for, requests a round makes
-PATIENCE_MS = 10 * 60_000  # how long a batch may lack rows before it is judged without them
-REMEMBER_MS = 24 * 3_600_000  # how long a judged request is known, so that repeated rows of it are ignored
 PARTITION_WIDTH = 100_000
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
@@ -45,49 +42,20 @@ OUTPUT = ("kind string, chain_id bigint, publish_seq bigint, block_number bigint
           "request_id bigint, first_block bigint, last_block bigint, reason string")
 
 
-class Reply(NamedTuple):
-    """One block of a reply; of a height's replies the greatest is the latest."""
-
-    fetched_at: int
-    request_id: int
-    requested_block: int
-    block_hash: str
-    parent_hash: str
-
-
-def reply_events(rpc_blocks: DataFrame, request_log: DataFrame) -> DataFrame:
-    """Links of all block replies and the requests they answer, as one stream.
-
-    A request has the number of rows that are ``expected`` of it, a link -1.
-    """
-    fault = F.when(F.col("hash").isNull() & F.col("number").isNull(), "null element").when(~element_is_valid(), "undecodable element")
-    links = rpc_blocks.select(
-        "chain_id", "request_id", "requested_block", "full", F.unix_micros("fetched_at").alias("fetched_at"),
-        F.coalesce(hex_to_long("number"), F.lit(-1)).alias("block_number"), F.lower("hash").alias("block_hash"),
-        F.lower("parent_hash").alias("parent_hash"), F.coalesce(fault, F.lit("")).alias("fault"), F.lit(-1).cast("bigint").alias("expected"))
-    failed = F.when(F.col("error_variant").isNotNull(), F.concat(F.lit("request error: "), "error_variant")).when(F.col("result_null"), "null reply")
-    expected = F.coalesce("n_results", F.col("last_block") - F.col("first_block") + 1, F.lit(1)).cast("bigint")
-    absent = [F.expr(e) for e in ("-1L requested_block", "false full", "0L fetched_at", "-1L block_number", "'' block_hash", "'' parent_hash")]
-    requests = request_log.where("method = 'eth_getBlockByNumber'").select(
-        "chain_id", "request_id", *absent, F.coalesce(failed, F.lit("")).alias("fault"), expected.alias("expected"))
-    return links.unionByName(requests)
-
-
 SETTINGS = ("start", "stop", "k", "round_size")  # not part of what a stream remembers
 
 
-class ChainRange:
+class ChainRange(ReplyBatches):
     """What is known of one chain's range: waiting batches, replies not yet settled, and the window."""
 
     def __init__(self, start: int, stop: int, k: int, round_size: int, saved: str | None = None) -> None:
+        super().__init__()
         self.start, self.stop, self.k, self.round_size = start, stop, k, round_size
-        self.waiting: dict[int, dict] = {}  # request: its rows so far, and since when it waits
-        self.judged: dict[int, int] = {}  # request: when it was judged
         self.blocks: dict[int, Reply] = {}  # height: latest full reply, from the window's tail upwards
         self.headers: dict[int, Reply] = {}  # the same for header-only replies
         self.tail, self.hashes, self.commits, self.failure = start, [], 0, None
         if saved:
-            self.__dict__.update(json.loads(saved, object_hook=_whole_numbers))
+            self.__dict__.update(json.loads(saved, object_hook=whole_numbers))
             self.blocks, self.headers = ({n: Reply(*reply) for n, reply in replies.items()} for replies in (self.blocks, self.headers))
 
     def saved(self) -> str:
@@ -95,36 +63,25 @@ class ChainRange:
 
     def take(self, rows: list[dict], now: int) -> list[dict]:
         """Take in arrived events; batches that are whole now are judged, and what links is published."""
-        self.judged = {request: at for request, at in self.judged.items() if at > now - REMEMBER_MS}
-        for row in rows:
-            if row["request_id"] not in self.judged:
-                batch = self.waiting.setdefault(row["request_id"], {"since": now, "expected": -1, "fault": "", "rows": {}})
-                if row["expected"] < 0:
-                    batch["rows"][row["requested_block"]] = row
-                else:
-                    batch.update(expected=row["expected"], fault=row["fault"])
-        return self._settle([r for r, b in self.waiting.items() if b["expected"] >= 0 and len(b["rows"]) >= b["expected"]], now)
+        return self._settle(self.completed(rows, now))
 
     def give_up(self, now: int, patience_ms: int) -> list[dict]:
         """Judge the batches that have waited too long by the rows there are."""
-        return self._settle([r for r, b in self.waiting.items() if b["since"] <= now - patience_ms], now)
+        return self._settle(self.overdue(now, patience_ms))
 
-    def _settle(self, requests: list[int], now: int) -> list[dict]:
+    def _settle(self, batches: list[Batch]) -> list[dict]:
         out, changed = [], set()
-        for request in requests:
-            batch, self.judged[request] = self.waiting.pop(request), now
-            fault = "no request record" if batch["expected"] < 0 else batch["fault"]
-            fault = fault or min((r["fault"] for r in batch["rows"].values() if r["fault"]), default="")
-            if fault and batch["rows"]:
-                out.append({"kind": "quarantine", "request_id": request, "reason": fault})
-            if not fault:
-                changed |= {n for row in batch["rows"].values() if (n := self._replace(row)) is not None}
+        for batch in batches:
+            if batch.fault and batch.rows:
+                out.append({"kind": "quarantine", "request_id": batch.request_id, "reason": batch.fault})
+            if not batch.fault:
+                changed |= {n for row in batch.rows if (n := self._replace(row)) is not None}
         return out + self._publish(changed)
 
     def _replace(self, row: dict) -> int | None:
         """Keep a reply if it is its height's latest; returns the height if a full block changed."""
         number, replies = row["block_number"], self.blocks if row["full"] else self.headers
-        reply = Reply(*(row[c] for c in Reply._fields))
+        reply = Reply.of(row)
         if not max(self.start, self.tail) <= number <= self.stop or number in replies and replies[number] >= reply:
             return None
         replies[number] = reply
@@ -178,11 +135,6 @@ class ChainRange:
         return []
 
 
-def _whole_numbers(saved: dict) -> dict:
-    """JSON turns the numbers that are keys into text; turn them back."""
-    return {int(key) if key.isdigit() else key: value for key, value in saved.items()}
-
-
 def _follower(ranges: dict[int, tuple[int, int]], k: int, round_size: int, patience_ms: int) -> Callable:
     def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         chain_id, now = int(key[0]), state.getCurrentProcessingTimeMs()

@@ -1,19 +1,20 @@
-"""Per-chain reorg tracking as a stateful stream.
+"""Per-chain reorg tracking as a stateful stream of merge verdicts and accepted blocks.
 
-``applyInPandasWithState`` keeps each chain's window (at most K links) as
-its state. Every micro-batch's blocks of a chain form one round: the round
-is merged against the window, one verdict row is emitted, and the window
-moves on only for ``Ok`` (extend above the head, keep the K highest) and
-``Reorg(d)`` (drop heights from d, then merge the round again). State per
-chain is bounded by K, so a
-chain holding a third of all traffic costs no more state than any other.
+Spark's keyed state holds each chain's window of at most K links. Every good
+batch of full blocks is merged against it once all of its rows have arrived, and
+gives one verdict row. ``Ok`` releases the batch's blocks above the head, and
+``Reorg(d)`` drops the window from height d before the batch is merged again.
+The blocks of a batch that doesn't fit yet are held back until the blocks below
+them are there. Wherever replies differ in a height's block, the latest counts.
 
-Seed rows (``kind = 'seed'``) load a saved window into an empty state.
+State is some 200 bytes for each link of the window and each block held back, so
+a chain holding a third of all traffic costs no more than any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,13 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chainweave.operators.chain import DEFAULT_WINDOW
+from chainweave.streaming.reply_batches import PATIENCE_MS, Batch, Reply, ReplyBatches, whole_numbers
 
-LINK_STREAM_SCHEMA = "chain_id bigint, kind string, block_number bigint, block_hash string, parent_hash string"
-STATE_SCHEMA = "heights array<bigint>, hashes array<string>, rounds bigint"
-VERDICT_SCHEMA = (
-    "chain_id bigint, round bigint, first_block bigint, last_block bigint, n_blocks bigint, "
-    "verdict string, height bigint, released bigint, window_tail bigint, window_head bigint"
-)
+SAVED_LINK = -1  # request id of the events that load a saved window
+NUMBERS = ["chain_id", "round", "request_id", "first_block", "last_block", "n_blocks", "height", "released", "window_tail", "window_head", "block_number"]
+OUTPUT = ("kind string, chain_id bigint, round bigint, request_id bigint, first_block bigint, last_block bigint, n_blocks bigint, verdict string, "
+          "height bigint, released bigint, window_tail bigint, window_head bigint, block_number bigint, block_hash string, parent_hash string")
+VERDICT_COLUMNS = ["chain_id", "round", "request_id", "first_block", "last_block", "n_blocks", "verdict", "height", "released", "window_tail", "window_head"]
+BLOCK_COLUMNS = ["chain_id", "round", "request_id", "block_number", "block_hash", "parent_hash"]
 
 
 def merge(window: dict[int, str], batch: list[tuple[int, str, str]]) -> tuple[str, int | None]:
@@ -75,61 +77,107 @@ def apply(window: dict[int, str], batch: list[tuple[int, str, str]], verdict: st
     return window, 0
 
 
-def _tracker(k: int):
+class ReorgTracker(ReplyBatches):
+    """One chain's window, the blocks held back above or beside it, and the batches that still lack rows."""
+
+    def __init__(self, k: int, saved: str | None = None) -> None:
+        super().__init__()
+        self.k, self.rounds = max(k, 1), 0
+        self.window: dict[int, Reply] = {}
+        self.held: dict[int, Reply] = {}
+        if saved:
+            self.__dict__.update(json.loads(saved, object_hook=whole_numbers), k=self.k)
+            self.window, self.held = ({n: Reply(*reply) for n, reply in replies.items()} for replies in (self.window, self.held))
+
+    def saved(self) -> str:
+        return json.dumps(self.__dict__)
+
+    def take(self, rows: list[dict], now: int, patience_ms: int = PATIENCE_MS) -> list[dict]:
+        """Take in arrived events; returns a verdict for each batch that is whole now, and the released blocks.
+
+        Batches go by the time of their fetch. Bad ones and headers give nothing.
+        """
+        links = [row for row in rows if row["request_id"] == SAVED_LINK]
+        if not self.window:
+            self.window = {row["block_number"]: Reply.of(row) for row in links}
+        batches = self.completed([row for row in rows if row["request_id"] != SAVED_LINK], now) + self.overdue(now, patience_ms)
+        full = [batch for batch in batches if not batch.fault and any(row["full"] for row in batch.rows)]
+        return [row for batch in sorted(full, key=lambda b: max(Reply.of(row) for row in b.rows)) for row in self._round(batch)]
+
+    def _round(self, batch: Batch) -> Iterator[dict]:
+        blocks: dict[int, Reply] = {}
+        for row in batch.rows:
+            number, reply = row["block_number"], Reply.of(row)
+            blocks[number] = max([reply, *(known[number] for known in (blocks, self.window, self.held) if number in known)])
+        links = [(number, reply.block_hash, reply.parent_hash) for number, reply in sorted(blocks.items())]
+        self.rounds += 1
+        verdict = "Reorg"
+        while verdict == "Reorg":  # what a reorg leaves of the window fits the batch, so the second verdict is the last
+            window = {number: reply.block_hash for number, reply in self.window.items()}
+            verdict, height = merge(window, links)
+            released = []
+            if verdict == "Reorg":
+                self._roll_back(height)
+            elif verdict == "Ok":
+                head = max(self.window, default=-1)
+                released = self._release({number: reply for number, reply in blocks.items() if number > head})
+            elif verdict != "ReorgTooDeep":
+                self.held |= blocks
+            yield {"kind": "verdict", "round": self.rounds, "request_id": batch.request_id, "first_block": links[0][0], "last_block": links[-1][0],
+                   "n_blocks": len(links), "verdict": verdict, "height": height, "released": len(released),
+                   "window_tail": min(self.window, default=None), "window_head": max(self.window, default=None)}
+            for number, reply in released:
+                yield {"kind": "block", "round": self.rounds, "request_id": reply.request_id, "block_number": number,
+                       "block_hash": reply.block_hash, "parent_hash": reply.parent_hash}
+
+    def _roll_back(self, height: int) -> None:
+        """Take the blocks from ``height`` up off the window; they may fit again later."""
+        self.held = {number: reply for number, reply in self.window.items() if number >= height} | self.held
+        self.window = {number: reply for number, reply in self.window.items() if number < height}
+
+    def _release(self, blocks: dict[int, Reply]) -> list[tuple[int, Reply]]:
+        """Put blocks on top of the window, then those held back that follow them; trims the window to K links."""
+        released = sorted(blocks.items())
+        self.window |= blocks
+        head = max(self.window)
+        while head + 1 in self.held and self.held[head + 1].parent_hash == self.window[head].block_hash:
+            head += 1
+            self.window[head] = self.held[head]
+            released.append((head, self.held[head]))
+        self.window = {number: self.window[number] for number in sorted(self.window)[-self.k :]}
+        tail = min(self.window)
+        self.held = {number: reply for number, reply in self.held.items() if number > tail and self.window.get(number) != reply}
+        return released
+
+
+def _tracker(k: int, patience_ms: int) -> Callable:
     def track(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        chain_id = int(key[0])
-        if state.exists:
-            heights, hashes, rounds = state.get
-            window = dict(zip(heights, hashes))
-        else:
-            window, rounds = {}, 0
-        rows = pd.concat(list(frames), ignore_index=True)
-        seeds = rows[rows["kind"] == "seed"]
-        if not window and len(seeds):
-            window = dict(zip(seeds["block_number"].astype(int), seeds["block_hash"].str.lower()))
-        blocks = rows[rows["kind"] != "seed"]
-        out = []
-        if len(blocks):
-            by_height = {int(h): (str(x).lower(), str(p).lower())
-                         for h, x, p in zip(blocks["block_number"], blocks["block_hash"], blocks["parent_hash"])}
-            batch = [(h, x, p) for h, (x, p) in sorted(by_height.items())]
-            rounds += 1
-            # After Reorg(d) the round already holds the replacement blocks, so it
-            # is merged once more against the truncated window.
-            for _ in range(2):
-                verdict, height = merge(window, batch)
-                window, released = apply(window, batch, verdict, height, k)
-                out.append({
-                    "chain_id": chain_id, "round": rounds, "first_block": batch[0][0],
-                    "last_block": batch[-1][0], "n_blocks": len(batch), "verdict": verdict,
-                    "height": height, "released": released,
-                    "window_tail": min(window) if window else None, "window_head": max(window) if window else None,
-                })
-                if verdict != "Reorg":
-                    break
-        ordered = sorted(window)
-        state.update((ordered, [window[h] for h in ordered], rounds))
-        if out:
-            yield pd.DataFrame(out).astype({"height": "Int64", "window_tail": "Int64", "window_head": "Int64"})
+        tracker = ReorgTracker(k, state.get[0] if state.exists else None)
+        rows = tracker.take([row for frame in frames for row in frame.to_dict("records")], state.getCurrentProcessingTimeMs(), patience_ms)
+        state.update((tracker.saved(),))
+        if rows:
+            out = pd.DataFrame([{**row, "chain_id": int(key[0])} for row in rows])
+            yield out.reindex(columns=[c.split()[0] for c in OUTPUT.split(", ")]).astype({c: "Int64" for c in NUMBERS})
 
     return track
 
 
-def track_reorgs(links: DataFrame, k: int = DEFAULT_WINDOW) -> DataFrame:
-    """Verdict rows, one per chain and micro-batch round, from a stream of links.
-
-    ``links`` has ``LINK_STREAM_SCHEMA``; a round is the set of a chain's
-    block links in one micro-batch (a repeated height keeps its last row).
-    """
-    return links.groupBy("chain_id").applyInPandasWithState(
-        _tracker(k), VERDICT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def saved_link_events(links: DataFrame) -> DataFrame:
+    """A saved window's links as events that load an empty state; any reply is later than they are."""
+    return links.select(
+        "chain_id", F.lit(SAVED_LINK).cast("bigint").alias("request_id"), F.col("block_number").alias("requested_block"), F.lit(True).alias("full"),
+        F.lit(0).cast("bigint").alias("fetched_at"), "block_number", F.lower("block_hash").alias("block_hash"),
+        F.lower("parent_hash").alias("parent_hash"), F.lit("").alias("fault"), F.lit(-1).cast("bigint").alias("expected"))
 
 
-def links_from_replies(rpc_blocks: DataFrame) -> DataFrame:
-    """Block links of full, well-formed reply rows, in the link-stream shape."""
-    from chainweave.functions.hexcodec import hex_to_long
-    from chainweave.operators.replies import element_is_valid
+def track_reorgs(events: DataFrame, k: int = DEFAULT_WINDOW, patience_ms: int = PATIENCE_MS) -> DataFrame:
+    """Verdict rows (``VERDICT_COLUMNS``) and released blocks (``BLOCK_COLUMNS``), told apart by ``kind``.
 
-    return (rpc_blocks.where(F.col("full") & element_is_valid())
-            .select("chain_id", F.lit("block").alias("kind"), hex_to_long("number").alias("block_number"),
-                    F.lower("hash").alias("block_hash"), F.lower("parent_hash").alias("parent_hash")))
+    ``events`` is a stream of ``reply_batches.reply_events``, with
+    ``saved_link_events`` before them where a chain goes on from a saved window. A batch that
+    lacks rows for ``patience_ms`` is judged without them when its chain's next
+    events arrive. A released block replaces every one released earlier at its
+    height or above.
+    """
+    return events.groupBy("chain_id").applyInPandasWithState(
+        _tracker(k, patience_ms), OUTPUT, "saved string", "append", GroupStateTimeout.NoTimeout)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from made_replies import reply
 from pyspark.sql import functions as F
 
 from chainweave.plans import reports
@@ -13,13 +14,6 @@ from chainweave.streaming.follow_range import PATIENCE_MS, ChainRange, follow_ra
 NAMES = ["rpc_blocks", "rpc_transactions", "rpc_logs", "request_log"]
 
 
-def reply(request, blocks, at=None, full=True, fault="", expected=None):
-    """A batch made up for the test: its rows, then its request. ``blocks`` holds (height, branch, parent's branch)."""
-    rows = [{"request_id": request, "requested_block": n, "full": full, "fetched_at": at or request, "block_number": n,
-             "block_hash": f"{n}{b}", "parent_hash": f"{n - 1}{p}", "fault": fault, "expected": -1} for n, b, p in blocks]
-    return [*rows, {"request_id": request, "fault": "", "expected": len(rows) if expected is None else expected}]
-
-
 def published(out, chain=None):
     """Apply commits to a table of height to hash."""
     chain = dict(chain or {})

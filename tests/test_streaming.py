@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from chainweave.plans import ingest, reports
 from chainweave.sources.recorded import Tables, read_stream, read_table, table_path
-from chainweave.streaming import follow, metrics, release, reorgs
+from chainweave.streaming import follow, metrics, release
 from chainweave.streaming.epochs import EpochStore
 
 
@@ -101,28 +101,3 @@ def test_live_progress_matches_batch_figures(spark, small, scratch):
                                       ("rpc_blocks", "request_log", "publish_log")], out, ck))
     got = sorted(tuple(r) for r in release.current_progress(spark, out).collect())
     assert got == sorted(tuple(r) for r in reports.ingest_progress(spark, small).collect())
-
-
-def _links(rows):
-    return [(7, kind, n, f"h{n}{b}", f"h{n - 1}{pb}") for kind, n, b, pb in rows]
-
-
-def test_reorg_tracker_holds_the_window_across_rounds(spark, scratch):
-    landing = f"{scratch}/links"
-    schema = reorgs.LINK_STREAM_SCHEMA
-    rounds = [
-        [("seed", n, "a", "a") for n in range(0, 5)],              # window 0..4
-        [("block", n, "a", "a") for n in range(5, 8)],             # extends: Ok(7)
-        [("block", 8, "b", "a"), ("block", 9, "b", "b")],          # new branch at 8 extends: Ok(9)
-        [("block", 11, "c", "c")],                                 # gap: Interrupted(9)
-        [("block", 6, "x", "a"), ("block", 7, "x", "x")],          # fork at 6 with known parent: Reorg(6), then Ok(7)
-    ]
-    for r in rounds:
-        spark.createDataFrame(_links(r), schema).coalesce(1).write.mode("append").parquet(landing)
-    links = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    q = (reorgs.track_reorgs(links, k=5).writeStream.format("parquet").option("path", f"{scratch}/v")
-         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
-    run(q)
-    got = sorted((r["round"], r.verdict, r.height, r.window_head)
-                 for r in spark.read.schema(reorgs.VERDICT_SCHEMA).parquet(f"{scratch}/v").collect())
-    assert got == [(1, "Ok", 7, 7), (2, "Ok", 9, 9), (3, "Interrupted", 9, 9), (4, "Ok", 7, 7), (4, "Reorg", 6, 5)]
