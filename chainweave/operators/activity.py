@@ -13,13 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from chainweave.functions.hexcodec import carry_limbs_to_decimal, decimal_limbs, decimal_order_key
+from chainweave.functions.hexcodec import carry_limbs_to_decimal, decimal_limbs, decimal_order_key, hex_to_decimal
 from chainweave.functions.payloads import decode_blocks
 from chainweave.operators.archive import canonical_transactions
 
 # Limbs of an amount, and of the product of two.
 AMOUNT, PRODUCT = 9, 18
 
+# An address as an event topic: padded to 32 bytes.
+TOPIC_ADDRESS = r"^0x0{24}[0-9a-fA-F]{40}\z"
+EVENT_AMOUNT = r"^0x[0-9a-fA-F]{64}\z"
+
 
 def _limb_sums(amount: Column, name: str, limbs: int = AMOUNT) -> list[Column]:
     return [F.sum(limb).alias(f"{name}{k}") for k, limb in enumerate(decimal_limbs(amount, limbs))]
@@ -29,6 +33,17 @@ def _total(name: str, limbs: int = AMOUNT) -> Column:
     return carry_limbs_to_decimal([F.col(f"{name}{k}") for k in range(limbs)])
 
 
+def _with_net(sums: DataFrame) -> DataFrame:
+    """Add ``sent`` and ``received``, the totals of the limb sums ``s`` and ``r``, and their difference ``net``."""
+    gains = decimal_order_key("received") >= decimal_order_key("sent")
+    difference = carry_limbs_to_decimal(
+        [F.when(F.col("gains"), F.col(f"r{k}") - F.col(f"s{k}")).otherwise(F.col(f"s{k}") - F.col(f"r{k}")) for k in range(AMOUNT)])
+    return (
+        sums.withColumns({"sent": _total("s"), "received": _total("r")}).withColumn("gains", gains)
+        .withColumn("net", F.concat(F.when(F.col("gains"), "").otherwise("-"), difference))
+    )
+
+
 def _number(c: str) -> Column:
     """A base-10 string, '0' where it is absent."""
     return F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit("0"))
@@ -62,14 +77,8 @@ def address_value_flows(canonical: DataFrame) -> DataFrame:
         F.min("block_number").alias("first_block"), F.max("block_number").alias("last_block"),
         *_limb_sums(F.when(F.col("sends"), F.col("value")).otherwise("0"), "s"),
         *_limb_sums(F.when(F.col("sends"), "0").otherwise(F.col("value")), "r"))
-    gains = decimal_order_key("received") >= decimal_order_key("sent")
-    difference = carry_limbs_to_decimal(
-        [F.when(F.col("gains"), F.col(f"r{k}") - F.col(f"s{k}")).otherwise(F.col(f"s{k}") - F.col(f"r{k}")) for k in range(AMOUNT)])
-    return (
-        sums.withColumns({"sent": _total("s"), "received": _total("r")}).withColumn("gains", gains)
-        .select("chain_id", "address", "n_sent", "n_received", "sent", "received",
-                F.concat(F.when(F.col("gains"), "").otherwise("-"), difference).alias("net"), "first_block", "last_block")
-    )
+    return _with_net(sums).select(
+        "chain_id", "address", "n_sent", "n_received", "sent", "received", "net", "first_block", "last_block")
 
 
 def fee_market_by_hour(canonical: DataFrame) -> DataFrame:
@@ -109,3 +118,28 @@ def contract_events_by_hour(canonical: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_events"), F.count_distinct("transaction_hash").alias("n_transactions"),
              F.count_distinct("block_number").alias("n_blocks"))
     )
+
+
+def token_balances(canonical: DataFrame, transfer_topics: list[str] | None = None) -> DataFrame:
+    """Exact balance of each token for each address that sent or received it.
+
+    A transfer is an event with sender and receiver as its second and third topic,
+    no fourth, and the amount as its data. ``transfer_topics`` limits the first
+    topic. Moving tokens to oneself counts as one transfer.
+    """
+    logs = canonical.select("chain_id", decode_blocks(F.col("block_data"), ("logs",)).alias("b")).select("chain_id", F.explode("b.logs").alias("log"))
+    topic = [F.get("log.topics", F.lit(k)) for k in range(3)]
+    is_transfer = (F.size("log.topics") == 3) & topic[1].rlike(TOPIC_ADDRESS) & topic[2].rlike(TOPIC_ADDRESS) & F.col("log.data").rlike(EVENT_AMOUNT)
+    if transfer_topics is not None:
+        is_transfer &= F.lower(topic[0]).isin([t.lower() for t in transfer_topics])
+    sender, receiver = (F.concat(F.lit("0x"), F.lower(F.right(t, F.lit(40)))) for t in topic[1:])
+    moved = logs.where(is_transfer).select(
+        "chain_id", F.lower("log.address").alias("token"), sender.alias("sender"), receiver.alias("receiver"), hex_to_decimal("log.data").alias("amount"))
+    # Both sides of a transfer to oneself are equal, so only one is left.
+    amount = F.when(F.col("sender") != F.col("receiver"), F.col("amount")).otherwise("0")
+    sides = moved.select("chain_id", "token", F.explode(F.array_distinct(F.array(
+        F.struct(F.col("sender").alias("holder"), amount.alias("sent"), F.lit("0").alias("received")),
+        F.struct(F.col("receiver").alias("holder"), F.lit("0").alias("sent"), amount.alias("received"))))).alias("side")).select("chain_id", "token", "side.*")
+    sums = sides.groupBy("chain_id", "token", "holder").agg(
+        F.count("*").alias("n_transfers"), *_limb_sums(F.col("sent"), "s"), *_limb_sums(F.col("received"), "r"))
+    return _with_net(sums).select("chain_id", "token", "holder", "n_transfers", F.col("net").alias("balance"))

@@ -1,11 +1,12 @@
-"""How the current chain came about: what each commit added to it and took off it."""
+"""How the current chain came about: what each commit added to it and took off it, and what became of lost transactions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainweave.operators.archive import committed_rows, previous_commit_last_block
+from chainweave.functions.payloads import decode_blocks
+from chainweave.operators.archive import canonical_chain, committed_rows, orphaned_blocks, previous_commit_last_block
 
 
 def change_feed(archive: DataFrame, publish_log: DataFrame) -> DataFrame:
@@ -37,3 +38,30 @@ def change_feed(archive: DataFrame, publish_log: DataFrame) -> DataFrame:
     removed = seen.where(f"not written and before.written and not coalesce({stays}, false)").select(
         "chain_id", "publish_seq", "block_number", F.col("before.hash").alias("hash"), F.lit("removed").alias("change"))
     return added.unionByName(removed)
+
+
+def _spends(rows: DataFrame) -> DataFrame:
+    """Each transaction twice: under its hash, and under its sender's nonce, which only one transaction can use up."""
+    blocks = rows.select("chain_id", "block_number", decode_blocks(F.col("block_data"), ("transactions",)).alias("b"))
+    return blocks.select("chain_id", "block_number", F.posexplode("b.transactions").alias("position", "t")).select(
+        "chain_id", "block_number", "position", F.lower("t.hash").alias("hash"), F.lower("t.from_address").alias("from_address"), "t.nonce",
+    ).select("*", F.posexplode(F.array("hash", F.concat_ws(" ", "from_address", "nonce"))).alias("by_nonce", "spend"))
+
+
+def reorged_transactions(archive: DataFrame, publish_log: DataFrame) -> DataFrame:
+    """The ``fate`` of every transaction whose block a reorg took off the chain.
+
+    It is ``included`` in another block, ``replaced`` by another transaction with
+    its sender's nonce, or ``gone``.
+    """
+    committed, current = committed_rows(archive, publish_log), canonical_chain(archive, publish_log)
+    orphans = orphaned_blocks(committed, current).select("chain_id", "block_number", "hash")
+    lost = _spends(committed.join(orphans, ["chain_id", "block_number", "hash"], "left_semi")).groupBy("chain_id", "hash", "by_nonce", "spend").agg(
+        F.max(F.struct("block_number", "from_address", "nonce")).alias("lost"))
+    found = _spends(current).select("chain_id", "by_nonce", "spend", F.struct("by_nonce", "block_number", "position", "hash").alias("found"))
+    fates = lost.join(found, ["chain_id", "by_nonce", "spend"], "left").groupBy("chain_id", "hash").agg(
+        F.max("lost").alias("lost"), F.min("found").alias("found"))
+    fate = F.when(F.col("found").isNull(), "gone").when(F.col("found.by_nonce") == 0, "included").otherwise("replaced")
+    return fates.select(
+        "chain_id", F.col("hash").alias("transaction_hash"), "lost.from_address", "lost.nonce", F.col("lost.block_number").alias("orphaned_block"),
+        fate.alias("fate"), F.col("found.hash").alias("current_hash"), F.col("found.block_number").alias("current_block"))

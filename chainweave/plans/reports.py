@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainweave.functions.hexcodec import hex_to_long
-from chainweave.operators import activity
+from chainweave.operators import activity, addresses, audit, funds
 from chainweave.operators import archive as arc
 from chainweave.operators import assemble as asm
 from chainweave.operators import chain as ch
@@ -21,7 +21,7 @@ from chainweave.operators import history, refetch
 from chainweave.operators import normalize as nz
 from chainweave.operators import quality as ql
 from chainweave.operators import replies as rp
-from chainweave.session import materialize
+from chainweave.session import materialize, new_run_dir
 from chainweave.sources.recorded import Tables, height_between
 
 # ---- shared building blocks --------------------------------------------------
@@ -488,8 +488,6 @@ def to_archive_rows(spark: SparkSession, root: str, width: int = 100_000) -> Dat
 
 def canonical_transactions_table(spark: SparkSession, root: str) -> DataFrame:
     """Write the resolved chain's transactions as a table partitioned by block_partition; read it back."""
-    from chainweave.session import new_run_dir
-
     path = f"{new_run_dir(spark, 'canonical-transactions')}/canonical_transactions.parquet"
     rows = arc.canonical_transactions(canonical(Tables(spark, root)))
     rows.write.partitionBy("block_partition").parquet(path)
@@ -498,8 +496,6 @@ def canonical_transactions_table(spark: SparkSession, root: str) -> DataFrame:
 
 def canonical_logs_table(spark: SparkSession, root: str) -> DataFrame:
     """Write the resolved chain's logs as a table partitioned by block_partition; read it back."""
-    from chainweave.session import new_run_dir
-
     path = f"{new_run_dir(spark, 'canonical-logs')}/canonical_logs.parquet"
     rows = arc.canonical_logs(canonical(Tables(spark, root)))
     rows.write.partitionBy("block_partition").parquet(path)
@@ -541,3 +537,38 @@ def refetch_plan(spark: SparkSession, root: str) -> DataFrame:
     """Runs of heights that must be fetched again, with the reasons."""
     t = Tables(spark, root)
     return refetch.refetch_plan(chosen(t), t.rpc_transactions, t.rpc_logs, t.request_log)
+
+
+def reorged_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """What became of the transactions in blocks that a reorg replaced."""
+    t = Tables(spark, root)
+    return history.reorged_transactions(t.block_archive, t.publish_log)
+
+
+def token_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Balance of each token for each holder on the resolved chain."""
+    return activity.token_balances(canonical(Tables(spark, root)))
+
+
+def address_index(spark: SparkSession, root: str) -> DataFrame:
+    """Write the index of the resolved chain's transactions by address; read it back."""
+    path = f"{new_run_dir(spark, 'address-index')}/address_index.parquet"
+    addresses.write_address_index(canonical(Tables(spark, root)), path)
+    return addresses.read_address_index(spark, path)
+
+
+def archive_row_faults(spark: SparkSession, root: str) -> DataFrame:
+    """Damaged archive rows: publish sequence, height and faults of each."""
+    return audit.row_faults(Tables(spark, root).block_archive).where("size(faults) > 0").select("publish_seq", "chain_id", "block_number", "faults")
+
+
+def audit_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Faults of every publish batch, committed or not."""
+    t = Tables(spark, root)
+    return audit.audit_batches(materialize(audit.row_faults(t.block_archive)), t.publish_log)
+
+
+def trace_funds(spark: SparkSession, root: str) -> DataFrame:
+    """Where money from the creators of contracts can have gone on the resolved chain."""
+    rows = canonical(Tables(spark, root))
+    return funds.trace_funds(rows, funds.contract_creators(rows))
