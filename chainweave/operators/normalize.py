@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainweave.functions.hexcodec import ZERO_ADDRESS, ZERO_NONCE, hex_to_decimal, hex_to_long_sql
+from chainweave.functions.hexcodec import ZERO_ADDRESS, ZERO_NONCE, hex_to_decimal, hex_to_long_sql, quantity_sql
 from chainweave.operators.replies import distinct_requests, pick_latest
 
 HEADER_COLUMNS = [
@@ -31,39 +31,36 @@ def _lower_all_sql(name: str) -> str:
     return f"transform(coalesce(`{name}`, cast(array() AS array<string>)), x -> lower(x))"
 
 
-def _with_decimals(df: DataFrame, names: dict[str, str]) -> DataFrame:
-    """Add exact base-10 columns ``out`` decoded from hex columns ``src`` (``{out: src}``)."""
-    return df.withColumns({out: hex_to_decimal(src) for out, src in names.items()})
+# Quantities that are decoded to exact base-10 strings.
+HEADER_QUANTITIES = ["gas_used", "gas_limit", "timestamp", "difficulty", "total_difficulty", "base_fee_per_gas"]
+TRANSACTION_QUANTITIES = ["value", "gas_price", "gas", "r", "s", "max_priority_fee_per_gas", "max_fee_per_gas"]
 
 
-def header_fields(good_rows: DataFrame) -> DataFrame:
-    """Normalise every good block reply row (no selection); keeps reply keys."""
-    projected = good_rows.selectExpr(
+def _decoded(df: DataFrame, quantities: list[str]) -> DataFrame:
+    """Decode those of the hex columns ``quantities`` that ``df`` has."""
+    return df.withColumns({c: hex_to_decimal(c) for c in quantities if c in df.columns})
+
+
+def _header_text(good_rows: DataFrame) -> DataFrame:
+    """Header fields and reply keys of block reply rows, quantities still in hex."""
+    return good_rows.selectExpr(
         "request_id", "provider", "fetched_at", "requested_block", "full", "chain_id",
         "lower(hash) AS block_hash", "lower(parent_hash) AS parent_hash",
         f"{hex_to_long_sql('number')} AS block_number",
         "lower(miner) AS author", "lower(state_root) AS state_root",
         "lower(transactions_root) AS transactions_root", "lower(receipts_root) AS receipts_root",
-        "gas_used AS __gas_used", "gas_limit AS __gas_limit",
-        f"{_hex_bytes_sql('extra_data')} AS extra_data", "lower(logs_bloom) AS logs_bloom",
-        "timestamp AS __timestamp", "difficulty AS __difficulty", "total_difficulty AS __total_difficulty",
+        "gas_used", "gas_limit", f"{_hex_bytes_sql('extra_data')} AS extra_data", "lower(logs_bloom) AS logs_bloom",
+        "timestamp", "difficulty", "coalesce(total_difficulty, '0x0') AS total_difficulty",
         f"{_lower_all_sql('seal_fields')} AS seal_fields",
-        f"{hex_to_long_sql('size')} AS size",
-        "base_fee_per_gas AS __base_fee_per_gas",
+        f"{hex_to_long_sql('size')} AS size", "base_fee_per_gas",
         f"coalesce(lower(nonce), '{ZERO_NONCE}') AS nonce",
         f"{_lower_all_sql('transactions')} AS transaction_hashes",
     )
-    decoded = _with_decimals(projected, {
-        "gas_used": "__gas_used", "gas_limit": "__gas_limit", "timestamp": "__timestamp",
-        "difficulty": "__difficulty", "total_difficulty": "__total_difficulty",
-        "base_fee_per_gas": "__base_fee_per_gas"})
-    decoded = decoded.withColumn(
-        "total_difficulty", F.expr("CASE WHEN __total_difficulty IS NULL THEN '0' ELSE total_difficulty END"))
-    return decoded.select(
-        "request_id", "provider", "fetched_at", "requested_block", "full", "chain_id", "block_hash", "parent_hash",
-        "block_number", "author", "state_root", "transactions_root", "receipts_root", "gas_used", "gas_limit",
-        "extra_data", "logs_bloom", "timestamp", "difficulty", "total_difficulty", "seal_fields", "size",
-        "base_fee_per_gas", "nonce", "transaction_hashes")
+
+
+def header_fields(good_rows: DataFrame) -> DataFrame:
+    """Normalise every good block reply row (no selection); keeps reply keys."""
+    return _decoded(_header_text(good_rows), HEADER_QUANTITIES)
 
 
 def _keep(df: DataFrame, keys: list[str], order: list[str], columns: list[str] | None) -> DataFrame:
@@ -78,10 +75,10 @@ def normalize_headers(good_rows: DataFrame, columns: list[str] | None = None) ->
     """One normalised header per chain and block hash, from the latest good reply.
 
     ``columns`` limits the result to what a caller needs, so unused fields are
-    never decoded or shuffled.
+    never decoded or shuffled. Only the rows that are kept are decoded.
     """
     keys, order = ["chain_id", "block_hash"], ["fetched_at", "request_id", "requested_block"]
-    return pick_latest(_keep(header_fields(good_rows), keys, order, columns), keys, order)
+    return _decoded(pick_latest(_keep(_header_text(good_rows), keys, order, columns), keys, order), HEADER_QUANTITIES)
 
 
 def good_full_transactions(rpc_transactions: DataFrame, good_rows: DataFrame) -> DataFrame:
@@ -90,32 +87,28 @@ def good_full_transactions(rpc_transactions: DataFrame, good_rows: DataFrame) ->
     return rpc_transactions.join(full_requests, "request_id", "left_semi")
 
 
-def transaction_fields(raw: DataFrame) -> DataFrame:
-    """Normalise raw transaction rows; keeps reply keys for later selection."""
+def _transaction_text(raw: DataFrame) -> DataFrame:
+    """Transaction fields and reply keys of raw rows, quantities still in hex."""
     access_list = ("CASE WHEN access_list IS NULL THEN NULL ELSE named_struct('item', transform(access_list, "
                    "it -> named_struct('address', lower(it.address), 'storage_keys', "
                    "transform(coalesce(it.storage_keys, cast(array() AS array<string>)), k -> lower(k))))) END")
-    projected = raw.selectExpr(
+    return raw.selectExpr(
         "request_id", "provider", "fetched_at", "chain_id",
         "lower(hash) AS hash", f"{hex_to_long_sql('nonce')} AS nonce", "lower(block_hash) AS block_hash",
         f"{hex_to_long_sql('block_number')} AS block_number",
         f"{hex_to_long_sql('transaction_index')} AS transaction_index",
         f"coalesce(lower(`from`), '{ZERO_ADDRESS}') AS from_address", "lower(`to`) AS to_address",
-        "value AS __value", "gas_price AS __gas_price", "gas AS __gas",
-        f"{_hex_bytes_sql('input')} AS input",
-        f"coalesce({hex_to_long_sql('v')}, 0L) AS v", "r AS __r", "s AS __s",
+        "value", "gas_price", "gas", f"{_hex_bytes_sql('input')} AS input",
+        f"coalesce({hex_to_long_sql('v')}, 0L) AS v",
+        *(f"CASE WHEN {quantity_sql(c)} THEN {c} ELSE '0x0' END AS {c}" for c in ("r", "s")),
         f"CAST({hex_to_long_sql('type')} AS INT) AS transaction_type",
-        f"{access_list} AS access_list",
-        "max_priority_fee_per_gas AS __max_priority_fee_per_gas", "max_fee_per_gas AS __max_fee_per_gas",
+        f"{access_list} AS access_list", "max_priority_fee_per_gas", "max_fee_per_gas",
     )
-    decoded = _with_decimals(projected, {
-        "value": "__value", "gas_price": "__gas_price", "gas": "__gas", "r": "__r", "s": "__s",
-        "max_priority_fee_per_gas": "__max_priority_fee_per_gas", "max_fee_per_gas": "__max_fee_per_gas"})
-    decoded = decoded.withColumns({"r": F.expr("coalesce(r, '0')"), "s": F.expr("coalesce(s, '0')")})
-    return decoded.select(
-        "request_id", "provider", "fetched_at", "chain_id", "hash", "nonce", "block_hash", "block_number",
-        "transaction_index", "from_address", "to_address", "value", "gas_price", "gas", "input", "v", "r", "s",
-        "transaction_type", "access_list", "max_priority_fee_per_gas", "max_fee_per_gas")
+
+
+def transaction_fields(raw: DataFrame) -> DataFrame:
+    """Normalise raw transaction rows; keeps reply keys for later selection."""
+    return _decoded(_transaction_text(raw), TRANSACTION_QUANTITIES)
 
 
 TRANSACTION_COLUMNS = [
@@ -129,8 +122,8 @@ def normalize_transactions(rpc_transactions: DataFrame, good_rows: DataFrame,
                            columns: list[str] | None = None) -> DataFrame:
     """One transaction per chain and hash, from the latest good full batch holding it."""
     keys, order = ["chain_id", "hash"], ["fetched_at", "request_id"]
-    fields = transaction_fields(good_full_transactions(rpc_transactions, good_rows))
-    return pick_latest(_keep(fields, keys, order, columns), keys, order)
+    fields = _transaction_text(good_full_transactions(rpc_transactions, good_rows))
+    return _decoded(pick_latest(_keep(fields, keys, order, columns), keys, order), TRANSACTION_QUANTITIES)
 
 
 def flatten_access_lists(transactions: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ every later step; bad ones go to a quarantine with a reason.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,13 +50,21 @@ def batch_verdicts(rpc_blocks: DataFrame, request_log: DataFrame) -> DataFrame:
     return joined.select("request_id", reason.isNull().alias("good"), reason.alias("reason"))
 
 
-def good_block_rows(rpc_blocks: DataFrame, request_log: DataFrame) -> DataFrame:
-    """Rows of good batches with ``block_number`` decoded and ``block_hash`` in lower case."""
+def good_block_rows(rpc_blocks: DataFrame, request_log: DataFrame,
+                    within: Callable[[Column], Column | None] = lambda height: None) -> DataFrame:
+    """Rows of good batches with ``block_number`` decoded and ``block_hash`` in lower case.
+
+    ``within`` bounds the heights. It reaches the scan of the rows; a batch is
+    still judged whole, by its few narrow validity columns.
+    """
     good = batch_verdicts(rpc_blocks, request_log).where("good").select("request_id")
-    return rpc_blocks.join(good, "request_id", "left_semi").withColumns({
+    asked, decoded = within(F.col("requested_block")), within(F.col("block_number"))
+    rows = (rpc_blocks if asked is None else rpc_blocks.where(asked)).join(good, "request_id", "left_semi").withColumns({
         "block_number": hex_to_long("number"),
         "block_hash": F.lower("hash"),
     })
+    # Without coalesce, Spark merges both conditions into one that the scan can't use.
+    return rows if decoded is None else rows.where(F.coalesce(decoded, F.lit(False)))
 
 
 def quarantine(rpc_blocks: DataFrame, request_log: DataFrame) -> DataFrame:

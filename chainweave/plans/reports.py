@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainweave.functions.hexcodec import hex_to_long
 from chainweave.operators import activity, addresses, audit, funds
 from chainweave.operators import archive as arc
 from chainweave.operators import assemble as asm
@@ -37,9 +36,10 @@ def chosen(t: Tables) -> DataFrame:
     return rp.chosen_blocks(good_rows(t))
 
 
-def chosen_links(t: Tables) -> DataFrame:
-    """Links (height, hash, parent) of the chosen full replies."""
-    c = chosen(t)
+def chosen_links(t: Tables, lowest: dict[int, int] | None = None) -> DataFrame:
+    """Links (height, hash, parent) of the chosen full replies, from each chain's ``lowest`` height up."""
+    c = rp.chosen_blocks(rp.good_block_rows(t.rpc_blocks, t.request_log, lambda height: height_between(height, None, None, lowest)).select(
+        "chain_id", "block_number", "block_hash", "parent_hash", "full", *rp.LATEST_ORDER))
     return c.select("chain_id", "block_number", "block_hash", F.lower("parent_hash").alias("parent_hash"))
 
 
@@ -134,20 +134,10 @@ def rebuild_links(spark: SparkSession, root: str) -> DataFrame:
 def scan_blocks(spark: SparkSession, root: str, start: int | None = None, stop: int | None = None) -> DataFrame:
     """Chosen full blocks in ``start..stop`` with their transaction hashes.
 
-    Batch verdicts read only the six narrow validity columns of every batch;
-    the block rows themselves are read with the height bound pushed to the scan.
+    The height bound is pushed to the scan of the block rows.
     """
     t = Tables(spark, root)
-    verdicts = rp.batch_verdicts(t.rpc_blocks, t.request_log).where("good").select("request_id")
-    rows = t.rpc_blocks
-    bound = height_between(F.col("requested_block"), start, stop)
-    if bound is not None:
-        rows = rows.where(bound)
-    rows = rows.join(verdicts, "request_id", "left_semi").withColumns(
-        {"block_number": hex_to_long("number"), "block_hash": F.lower("hash")})
-    decoded = height_between(F.col("block_number"), start, stop)
-    if decoded is not None:
-        rows = rows.where(decoded)
+    rows = rp.good_block_rows(t.rpc_blocks, t.request_log, lambda height: height_between(height, start, stop))
     return asm.block_transactions(rp.chosen_blocks(rows), t.rpc_transactions)
 
 
@@ -340,8 +330,9 @@ def match_chain(spark: SparkSession, root: str) -> DataFrame:
 def first_round(t: Tables, window: DataFrame, size: int = 5) -> DataFrame:
     """Chosen blocks at heights head + 1 .. head + size of each chain's window."""
     heads = window.groupBy("chain_id").agg(F.max("block_number").alias("__head"))
-    return (chosen_links(t).join(ch.per_chain(heads), "chain_id")
-            .where((F.col("block_number") > F.col("__head")) & (F.col("block_number") <= F.col("__head") + size))
+    next_heights = {r.chain_id: r["__head"] + 1 for r in heads.collect()}  # one row per chain
+    return (chosen_links(t, next_heights).join(ch.per_chain(heads), "chain_id")
+            .where(F.col("block_number") <= F.col("__head") + size)
             .drop("__head"))
 
 

@@ -7,6 +7,9 @@ column types, and Parquet prunes columns and pushes filters to the scan.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,14 +42,13 @@ def read_rpc_blocks(spark: SparkSession, root: str, start: int | None = None, st
     return df if cond is None else df.where(cond)
 
 
-def height_between(col: Column, start: int | None, stop: int | None) -> Column | None:
-    cond = None
-    if start is not None:
-        cond = col >= F.lit(start)
+def height_between(col: Column, start: int | None, stop: int | None, lowest: dict[int, int] | None = None) -> Column | None:
+    """Whether a height is in ``start..stop`` and not below its chain's in ``lowest``; None if nothing bounds it."""
+    bounds = [] if start is None else [col >= F.lit(start)]
     if stop is not None:
-        upper = col <= F.lit(stop)
-        cond = upper if cond is None else cond & upper
-    return cond
+        bounds.append(col <= F.lit(stop))
+    bounds += [(F.col("chain_id") != chain) | (col >= height) for chain, height in (lowest or {}).items()]
+    return reduce(and_, bounds) if bounds else None
 
 
 class Tables:

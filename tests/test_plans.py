@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from chainweave.plans import reports
+from chainweave.plans import ingest, reports
+from chainweave.sources.recorded import Tables
 
 
 def plan(df) -> str:
@@ -20,6 +21,18 @@ def test_height_bound_reaches_the_scan(spark, small):
     assert pushed, plan(df)
 
 
+def test_a_restart_reads_only_the_heights_from_the_window_up(spark, small):
+    tables, lowest = Tables(spark, small), {1: 17_400_003}
+    records = ingest.chosen_records(tables, lowest=lowest)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)  # plans show schemas and filters whole
+    wide = [s for s in scans(records, "rpc_blocks") if "extra_data" in s.split("ReadSchema:")[-1] or "transactions" in s.split("ReadSchema:")[-1]]
+    assert wide and all("17400003" in s.split("PushedFilters")[-1] for s in wide)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    every = ingest.chosen_records(tables).where("chain_id <> 1 or block_number >= 17400003")
+    columns = ["chain_id", "block_number", "block_hash", "n_listed_transactions", "size(block.transactions)", "size(block.logs)"]
+    assert sorted(records.selectExpr(*columns).collect()) == sorted(every.selectExpr(*columns).collect())
+
+
 def test_unused_columns_are_not_read(spark, small):
     for s in scans(reports.normalize_headers(spark, small), "rpc_blocks"):
         schema = s.split("ReadSchema:")[-1]
