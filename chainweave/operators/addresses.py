@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainweave.functions.payloads import decode_block_records
+from chainweave.functions.payloads import decode_block_records, in_slices
 
 TOUCH = pa.struct([("address", pa.string()), ("transaction_hash", pa.string()), ("position", pa.int32()), ("roles", pa.list_(pa.string()))])
 TOUCHES = "array<struct<address string, transaction_hash string, position int, roles array<string>>>"
@@ -49,8 +50,9 @@ def touches(block: dict) -> list[dict]:
 
 def _touches(payload: Column) -> Column:
     @F.arrow_udf(TOUCHES)
-    def read(payloads: pa.Array) -> pa.Array:
-        return pa.array([touches(b) for b in decode_block_records(payloads.to_pylist(), ("transactions", "logs"))], pa.list_(TOUCH))
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return in_slices(lambda payloads: pa.array(
+            [touches(b) for b in decode_block_records(payloads.to_pylist(), ("transactions", "logs"))], pa.list_(TOUCH)), batches)
 
     return read(payload)
 
