@@ -11,9 +11,10 @@
    large groups of copies cost a comparison each. The joint likelihood of the
    registers tells which pairs are worth comparing in full.
    What stays in another component than the rest of a bucket is then compared with
-   every member outside its own component, within tasks that hold the full sets. A
-   task passes on one confirmed link for each component that it joins to another,
-   so no connection is left out and a group of copies never makes all its pairs.
+   every member outside its own component. Tasks compare registers first, and only
+   members with a likely partner are sent again with their full sets. A task passes
+   on one confirmed link for each component that it joins to another, so no
+   connection is left out and a group of copies never makes all its pairs.
 5. Links are followed to the smallest id.
 """
 
@@ -42,6 +43,9 @@ MARGIN = 0.15
 BLOCK = 1000
 # Shingles of the outsiders, and of the members, that such a task holds, about.
 BLOCK_SHINGLES = 2 << 20
+# Rows of members that are dealt over such tasks.
+DEALT = ("bucket long, row long, column long, band int, id long, component long, main long, "
+         "member boolean, outsider boolean, n_shingles long, registers binary")
 
 _random = np.random.default_rng(20240229)
 _XOR = _random.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
@@ -181,10 +185,13 @@ def _links(documents: DataFrame, sketches: DataFrame, width: int, percent: int)
         .where("parts > 1").selectExpr(
             "bucket", "most.component main", f"{blocks.format(n='n', held='held')} inner", f"{blocks.format(n='n - most.n', held='held - most.held')} outer"),
         "mixed-buckets")
-    apart = (
+    likely = store(
         _dealt(placed.drop("n_shingles").join(mixed, "bucket"))
         .join(sketches.select(F.col("class_id").alias("id"), "n_shingles", "registers"), "id")
-        .join(sets.select(F.col("doc_id").alias("id"), "shingles"), "id")
+        .select(*[c.split()[0] for c in DEALT.split(", ")]).groupBy("bucket", "row", "column").applyInArrow(_with_partners(percent), DEALT),
+        "likely-members")
+    apart = (
+        likely.join(sets.select(F.col("doc_id").alias("id"), "shingles"), "id")
         .groupBy("bucket", "row", "column").applyInArrow(_joining_links(percent), "a long, b long")
     )
     return labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(apart)
@@ -206,30 +213,57 @@ def _dealt(members: DataFrame) -> DataFrame:
     )
 
 
+class _Members:
+    """Members of a bucket within one task, and which of them may be similar by their sizes and registers."""
+
+    def __init__(self, rows: pa.Table, percent: int) -> None:
+        self.percent, self.least = percent, percent / 100 - MARGIN
+        self.ids, self.component, self.main, self.size, self.band = (rows.column(x).to_numpy() for x in ("id", "component", "main", "n_shingles", "band"))
+        self.member, self.outsider = (rows.column(x).to_numpy(zero_copy_only=False) for x in ("member", "outsider"))
+        self.registers = np.frombuffer(b"".join(rows.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+
+    def partners(self, k: int, joined: np.ndarray) -> np.ndarray:
+        """Likely partners of outsider ``k`` in other components of ``joined``, those with most equal registers first."""
+        ids, size, registers = self.ids, self.size, self.registers
+        # Two outsiders meet once, at the smaller id.
+        other = self.member & (joined != joined[k]) & ((self.component == self.main) | (ids > ids[k]))
+        other = np.flatnonzero(other & (100 * np.minimum(size, size[k]) >= self.percent * np.maximum(size, size[k])))
+        same = registers[other] == registers[k]
+        equal = same.sum(1)
+        near = equal >= (self.least - 0.02) * REGISTERS  # equal registers alone nearly tell the similarity
+        near &= same.reshape(len(other), REGISTERS // BAND, BAND).all(2).argmax(1) == self.band[k]
+        other = other[near][np.argsort(-equal[near], kind="stable")]
+        if len(other):
+            mine = np.broadcast_to(registers[k], (len(other), REGISTERS))
+            other = other[joint_similarity(mine, registers[other], np.full(len(other), size[k]), size[other]) >= self.least]
+        return other
+
+
+def _with_partners(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """The rows of a task that have a likely partner in another component."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        members, likely = _Members(rows, percent), np.zeros(rows.num_rows, bool)
+        for k in np.flatnonzero(members.outsider):
+            other = members.partners(k, members.component)
+            likely[other] = True
+            likely[k] |= len(other) > 0
+        return rows.filter(pa.array(likely))
+
+    return run
+
+
 def _joining_links(percent: int) -> Callable[[pa.Table], pa.Table]:
     """Links of a bucket that join its components, one for each that is joined, confirmed on the full sets."""
-    least = percent / 100 - MARGIN
 
     def run(rows: pa.Table) -> pa.Table:
-        ids, component, main, size, band = (rows.column(x).to_numpy() for x in ("id", "component", "main", "n_shingles", "band"))
-        member, outsider = (rows.column(x).to_numpy(zero_copy_only=False) for x in ("member", "outsider"))
-        registers = np.frombuffer(b"".join(rows.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        members = _Members(rows, percent)
+        ids, size = members.ids, members.size
         shingles = rows.column("shingles").combine_chunks()
         at, values = shingles.offsets.to_numpy(), shingles.values.to_numpy()
-        joined, found = np.unique(component, return_inverse=True)[1], []
-        for k in np.flatnonzero(outsider):
-            # Two outsiders meet once, at the smaller id.
-            other = member & (joined != joined[k]) & ((component == main) | (ids > ids[k])) & (100 * np.minimum(size, size[k]) >= percent * np.maximum(size, size[k]))
-            other = np.flatnonzero(other)
-            same = registers[other] == registers[k]
-            equal = same.sum(1)
-            near = equal >= (least - 0.02) * REGISTERS  # equal registers alone nearly tell the similarity
-            near &= same.reshape(len(other), REGISTERS // BAND, BAND).all(2).argmax(1) == band[k]
-            other = other[near][np.argsort(-equal[near], kind="stable")]
-            if len(other):
-                mine = np.broadcast_to(registers[k], (len(other), REGISTERS))
-                other = other[joint_similarity(mine, registers[other], np.full(len(other), size[k]), size[other]) >= least]
-            for m in other:
+        joined, found = np.unique(members.component, return_inverse=True)[1], []
+        for k in np.flatnonzero(members.outsider):
+            for m in members.partners(k, joined):
                 if joined[m] != joined[k]:
                     common = len(np.intersect1d(values[at[k] : at[k + 1]], values[at[m] : at[m + 1]], assume_unique=True))
                     if 100 * common >= percent * (size[k] + size[m] - common):

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -43,6 +44,16 @@ def test_joint_similarity_is_close_to_the_true_one():
         assert abs(minhash_dedup.joint_similarity(a, b, sizes, sizes).mean() - common / (common + 2 * own)) < 0.03
 
 
+def test_only_members_with_a_likely_partner_are_sent_with_their_sets():
+    values = np.random.default_rng(4).integers(0, 1 << 64, 900, dtype=np.uint64)
+    registers = minhash_dedup.sketch([values[:400], values[20:420], values[450:850]])
+    band = int((registers[0] == registers[1]).reshape(-1, minhash_dedup.BAND).all(1).argmax())
+    rows = pa.table({
+        "id": [1, 2, 3], "component": [1, 2, 3], "main": [1] * 3, "band": [band] * 3, "member": [True] * 3, "outsider": [False, True, True],
+        "n_shingles": [400] * 3, "registers": [r.tobytes() for r in registers]})
+    assert minhash_dedup._with_partners(75)(rows).column("id").to_pylist() == [1, 2]
+
+
 def test_components_of_long_paths_and_rings(spark):
     links = [(k, k + 1) for k in range(0, 60)] + [(k, 100 + (k - 99) % 20) for k in range(100, 120)] + [(7, 7)]
     got = {r.id: r.component for r in component_labels(spark.createDataFrame(links, "a long, b long")).collect()}
