@@ -2,17 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from chainweave.session import store
 
-from chainweave.session import new_run_dir
-
-
-def store(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet to a fresh shared folder and read it from there.
-
-    Cuts the lineage: later steps neither recompute the rows nor depend on an
-    executor that may be lost.
-    """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["store"]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chainweave import schemas
 from chainweave.operators import chain as ch
 from chainweave.plans import ingest
-from chainweave.session import materialize
+from chainweave.session import materialize, store
 from chainweave.sources.recorded import Tables, table_path
 
 RANGE = ["chain_id", "range_key"]
@@ -76,7 +76,7 @@ def backfill_ranges(spark: SparkSession, replies_root: str, store_root: str, ran
     heads = range_windows(spark, store_root).groupBy(*RANGE).agg(F.max("block_number").alias("head"))
     open_ranges = F.broadcast(wanted.join(heads, RANGE, "left").withColumn("from", F.coalesce(F.col("head") + 1, "first")))
     records = ingest.chosen_records(t, lowest, highest).join(open_ranges, "chain_id").where("block_number between from and last").drop("first", "last", "from", "head")
-    records = materialize(records)
+    records = store(records, "records")
 
     window = materialize(range_windows(spark, store_root))
     links = records.select(*RANGE, "block_number", "block_hash", "parent_hash")

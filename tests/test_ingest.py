@@ -176,3 +176,8 @@ def test_archive_files_are_sorted_by_height(spark, small, scratch):
     for (path,) in files:
         heights = [tuple(r) for r in spark.read.parquet(path).coalesce(1).select("chain_id", "block_number").collect()]
         assert heights == sorted(heights)
+
+
+def test_backfilled_blocks_are_stored_by_columns(spark, small, scratch):
+    blocks = ingest.backfill(spark, small, scratch).blocks
+    assert blocks.inputFiles()  # links and counts can be read without headers and transactions
