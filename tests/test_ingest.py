@@ -181,3 +181,13 @@ def test_archive_files_are_sorted_by_height(spark, small, scratch):
 def test_backfilled_blocks_are_stored_by_columns(spark, small, scratch):
     blocks = ingest.backfill(spark, small, scratch).blocks
     assert blocks.inputFiles()  # links and counts can be read without headers and transactions
+
+
+def test_open_runs_start_at_the_fork_and_end_at_the_first_gap(spark):
+    window = spark.createDataFrame([(c, n, f"{n}a") for c in (1, 2, 3) for n in (5, 6, 7)], "chain_id bigint, block_number bigint, block_hash string")
+    chosen = [(1, 6, "6a"), (1, 7, "7b"), (1, 8, "8b"), (1, 10, "10b"),  # 7 was replaced, 9 is missing
+              (2, 8, "8a"), (2, 9, "9a"),  # nothing was replaced
+              (3, 9, "9a"),  # 8 is missing
+              (4, 3, "3a"), (4, 4, "4a"), (4, 6, "6a")]  # no window yet
+    runs = ingest.open_runs(window, spark.createDataFrame(chosen, window.schema))
+    assert sorted(map(tuple, runs.collect())) == [(1, 7, 8), (2, 8, 9), (4, 3, 4)]
