@@ -1,18 +1,22 @@
-"""Texts scored by a hashed maximum-entropy language model.
+"""Texts scored by a hashed maximum-entropy language model and the word pairs of its corpus.
 
 Every distinct training word has a count, and belongs to a leaf: the most frequent
-words have one each, the others share one by their last letters. A
-word's probability is that of its leaf after the two words before it, times its
-share of the leaf's smoothed counts. Leaves are factored into classes and members,
+words have one each, the others share one by their last letters. The maximum-entropy
+model gives a word the probability of its leaf after the two words before it, times
+its share of the leaf's smoothed counts. Leaves are factored into classes and members,
 each a softmax over hashed features: the last leaf, the one before it (skipping
 the last), and both together.
 
-The corpus is read three times. First each block of texts is dealt over word
-buckets, where words are counted and each text's sums over its words are made, so
-no task and not the driver ever holds the vocabulary. Then runs of three leaves
+Leaves say little of phrases, so every pair of neighbouring words is counted too,
+however rare its words. What followed a word in training is added to what the
+maximum-entropy model expects after it, which weighs as much as ``PRIOR`` words:
+(pair + PRIOR * expected) / (word before + PRIOR). So the model grows with its corpus.
+
+The corpus is read three times. First words are counted. Then runs of three leaves
 are counted; these counts hold all that the features see, and the weights are
-fitted to them by gradient sums over partitions. Last, each text looks up its leaf
-runs in batches.
+fitted to them by gradient sums over partitions. Last, each block of texts is dealt
+over buckets of words, where pairs are counted and each text's sums over its words
+are made, so no task and not the driver ever holds all words or pairs.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainweave.llm.storage import store
-from chainweave.llm.words import span_hashes, text_blocks, word_spans
+from chainweave.llm.words import mix, span_hashes, text_blocks, word_spans
 
 # The end of a text counts as a word of its own.
 END = np.uint64(0x0E9D0F7E875A11CE)
@@ -39,8 +43,11 @@ LEAVES = SINGLE + SHAPES
 CLASSES = MEMBERS = 11
 FEATURES_LOG = 14
 SMOOTHING = 0.1
+PRIOR = 300.0
 # Text bytes whose words share a bucket, and the least number of buckets.
-BUCKET_BYTES, BUCKETS = 64 << 20, 32
+BUCKET_BYTES, BUCKETS = 24 << 20, 32
+# The most frequent words, whose pairs are dealt over all buckets.
+COMMON = 4096
 PARTS = 4
 
 
@@ -57,78 +64,13 @@ def _pack(*arrays: np.ndarray) -> list[bytes]:
     return [x.tobytes() for x in arrays]
 
 
-def _dealt(buckets: int):
-    """Rows of word counts for each block of texts and bucket, and one of any bucket with the block's ids."""
-    names = ["bucket", "block", "words", "trained", "shapes", "posted", "texts", "times"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, place = TaskContext.get().partitionId(), 0
-        for whole in batches:
-            for k in range(0, whole.num_rows, 1 << 15):
-                batch = whole.slice(k, 1 << 15)
-                ids, learn = (batch.column(x).to_numpy(zero_copy_only=False) for x in ("doc_id", "learn"))
-                for first, end, data, offsets in text_blocks(batch.column("text")):
-                    hashes, shapes, at = _words(data, offsets)
-                    size = np.diff(at)
-                    owner = np.repeat(np.arange(end - first), size)
-                    names_, firsts, which = np.unique(hashes, return_index=True, return_inverse=True)
-                    pairs, times = np.unique(which * (end - first) + owner, return_counts=True)
-                    which, owner = np.divmod(pairs, end - first)
-                    trained = np.bincount(which, times * learn[first + owner], len(names_)).astype(np.uint32)
-                    signs = np.add.reduceat(hashes, at[:-1])
-                    # Rows may be repeated, so only its place tells a block from all others.
-                    block, place = task << 32 | place, place + 1
-                    edge = np.searchsorted(names_, (np.arange(buckets + 1) * ((1 << 64) // buckets)).astype(np.uint64)[1:-1])
-                    edge = np.concatenate([[0], edge, [len(names_)]])
-                    post = np.searchsorted(which, edge)
-                    posted = np.bincount(which, minlength=len(names_)).astype(np.uint32)
-                    rows = [[(task + place) % buckets, block, *_pack(ids[first:end].astype(np.int64), signs), None, None, *_pack(size.astype(np.int64)), None]]
-                    for b in range(buckets):
-                        w, p = slice(edge[b], edge[b + 1]), slice(post[b], post[b + 1])
-                        rows.append([b, block, *_pack(names_[w], trained[w], shapes[firsts[w]], posted[w], owner[p].astype(np.uint16), times[p].astype(np.uint32))])
-                    columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32(), pa.int64(), *[pa.binary()] * 6], strict=True)]
-                    yield pa.RecordBatch.from_arrays(columns, names)
-
-    return run
-
-
-def _counted(rows: pa.Table) -> pa.Table:
-    """Each block's sums over the words of a bucket, its ids, and a row with the bucket's own counts."""
-    plain = rows.filter(pc.is_null(rows.column("posted")))
-    rows = rows.filter(pc.is_valid(rows.column("posted")))
-    read = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in rows.column(name)]
-    words, trained, shapes, posted = read("words", np.uint64), read("trained", np.uint32), read("shapes", np.uint8), read("posted", np.uint32)
-    names, firsts, which = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
-    count = np.bincount(which, np.concatenate(trained), len(names))
-    logs = np.log10(count + SMOOTHING)
-    out, start = [], 0
-    for block, own, n, texts, times in zip(rows.column("block").to_pylist(), words, posted, read("texts", np.uint16), read("times", np.uint32), strict=True):
-        word = np.repeat(which[start : start + len(own)], n)
-        out.append([block, *_pack(np.bincount(texts, (count[word] > 0) * times).astype(np.uint32), np.bincount(texts, logs[word] * times))])
-        start += len(own)
-    seen = count > 0
-    shape = np.concatenate(shapes)[firsts]
-    mass = np.bincount(shape[seen], count[seen] + SMOOTHING, SHAPES)
-    top = np.argsort(-count, kind="stable")[:LEAVES]
-    own = np.concatenate([[count.sum(), seen.sum()], mass, count[top], shape[top]])
-    out.append([None, *_pack(names[top], own)])
-    sums = pa.table([pa.array(c, t) for c, t in zip(zip(*out, strict=True), [pa.int64(), pa.binary(), pa.binary()], strict=True)], ["block", "known", "logs"])
-    ids = plain.select(["block", "words", "trained", "texts"]).rename_columns(["block", "ids", "signs", "sizes"])
-    names = ["block", "known", "logs", "ids", "signs", "sizes"]
-    return pa.concat_tables([sums, ids.cast(pa.schema([("block", pa.int64()), *((x, pa.binary()) for x in names[3:])]))], promote_options="default").select(names)
-
-
-def _joined(rows: pa.Table) -> pa.Table:
-    """A row for each text of a block, with its sums over all buckets."""
-    own = next(x for x in rows.to_pylist() if x["ids"] is not None)
-    ids, signs, size = (np.frombuffer(own[x], np.int64) for x in ("ids", "signs", "sizes"))
-    known, logs = np.zeros(len(ids)), np.zeros(len(ids))
-    for a, b in zip(rows.column("known"), rows.column("logs"), strict=True):
-        if a.is_valid:
-            part = np.frombuffer(a.as_py(), np.uint32)
-            known[: len(part)] += part
-            logs[: len(part)] += np.frombuffer(b.as_py(), np.float64)
-    return pa.table({"doc_id": ids, "sign": signs, "n_tokens": size, "n_known": known.astype(np.int64), "logs": logs})
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash, shape and count of each distinct word of a block of texts."""
+    for batch in batches:
+        for _, _, data, offsets in text_blocks(batch.column("text")):
+            hashes, shapes, _ = _words(data, offsets)
+            names, firsts, count = np.unique(hashes, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(shapes[firsts].astype(np.int32)), pa.array(count)], ["word", "shape", "n"])
 
 
 @dataclass
@@ -137,9 +79,16 @@ class LeafModel:
 
     words: np.ndarray  # sorted hashes of the single words
     leaves: np.ndarray  # their leaves
+    common: np.ndarray  # sorted hashes of the most frequent words
+    counts: np.ndarray  # their counts
     runs: np.ndarray | None = None
     shares: np.ndarray | None = None  # log10 of each leaf's smoothed count
 
+    def known(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which words are among the most frequent ones, and each one's place there."""
+        place = np.minimum(np.searchsorted(self.common, hashes), len(self.common) - 1)
+        return self.common[place] == hashes, place
+
     def codes(self, hashes: np.ndarray, shapes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Leaf of each word, and its number with the two leaves before it; texts begin after two ends."""
         place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
@@ -204,7 +153,123 @@ def _fitted(runs: DataFrame, worth: np.ndarray, rounds: int) -> np.ndarray:
     return np.log10(chance).ravel().astype(np.float32)
 
 
-def score_language(documents: DataFrame, learn: Column, rounds: int = 25) -> DataFrame:
+DEALT = ["learn", "words", "leaves", "word_starts", "pairs", "last", "pair_starts", "texts", "before"]
+SUMS = ["known", "logs", "scores"]
+
+
+def _starts(*arrays: np.ndarray) -> np.ndarray:
+    """Whether each place differs from the one before it in any of the arrays."""
+    return np.concatenate([[True], np.any([x[1:] != x[:-1] for x in arrays], axis=0)])
+
+
+def _dealt(model: LeafModel, buckets: int):
+    """Rows of word pairs for each block of texts and bucket, and one of any bucket with the block's ids.
+
+    A row lists its ``words`` with their leaves, the ``pairs`` that end in each with the ``last`` leaf, and for
+    each occurrence of a pair its text and the leaf ``before`` that. Bits tell where a new word or pair starts.
+    """
+    width = np.uint64((1 << 64) // buckets)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, place = TaskContext.get().partitionId(), 0
+        for whole in batches:
+            for k in range(0, whole.num_rows, 1 << 15):
+                batch = whole.slice(k, 1 << 15)
+                ids, learn = (batch.column(x).to_numpy(zero_copy_only=False) for x in ("doc_id", "learn"))
+                for first, end, data, offsets in text_blocks(batch.column("text")):
+                    # Rows may be repeated, so only its place tells a block from all others.
+                    block, place = task << 32 | place, place + 1
+                    hashes, shapes, at = _words(data, offsets)
+                    code = model.codes(hashes, shapes, at)[1]
+                    previous = np.roll(hashes, 1)
+                    previous[at[:-1]] = END
+                    pairs = mix(previous * np.uint64(0x9E3779B97F4A7C15) + hashes)
+                    # A word's pairs share a bucket, where it is counted; the counts of common words are known.
+                    home = np.minimum(np.where(model.known(hashes)[0], pairs, hashes) // width, np.uint64(buckets - 1)).astype(np.int32)
+                    order = np.lexsort((pairs, hashes, home))
+                    home, pairs, hashes, code = home[order], pairs[order], hashes[order], code[order]
+                    texts = np.repeat(np.arange(end - first, dtype=np.uint16), np.diff(at))[order]
+                    before, last, leaf = (x.astype(np.uint8) for x in (code // LEAVES**2, code // LEAVES % LEAVES, code % LEAVES))
+                    pair_starts = _starts(pairs)
+                    pair = np.flatnonzero(pair_starts)
+                    word_starts = _starts(hashes[pair], home[pair])
+                    word = np.flatnonzero(word_starts)
+                    tokens = np.searchsorted(home, np.arange(buckets + 1))
+                    of_pair = np.searchsorted(pair, tokens)
+                    of_word = np.searchsorted(word, of_pair)
+                    some = np.packbits(learn[first:end])
+                    rows = [[(task + place) % buckets, block, *_pack(ids[first:end].astype(np.int64), np.diff(at).astype(np.int64)), *[None] * 7]]
+                    for b in np.flatnonzero(np.diff(tokens)).tolist():
+                        t, p, w = (slice(x[b], x[b + 1]) for x in (tokens, of_pair, of_word))
+                        of = pair[word[w]]
+                        rows.append([b, block, *_pack(
+                            some, hashes[of], leaf[of], np.packbits(word_starts[p]), pairs[pair[p]], last[pair[p]], np.packbits(pair_starts[t]), texts[t], before[t])])
+                    columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32(), pa.int64(), *[pa.binary()] * 9], strict=True)]
+                    yield pa.RecordBatch.from_arrays(columns, ["bucket", "block", *DEALT])
+
+    return run
+
+
+def _counted(model: LeafModel, prior: float):
+    """Each block's sums over the words of a bucket, for each of its texts, and the ids of blocks."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        dealt = np.flatnonzero(pc.is_valid(rows.column("pairs")).to_numpy()).tolist()
+        read = lambda name, kind: [np.frombuffer(rows.column(name)[k].as_buffer(), kind) for k in dealt]
+        starts = lambda name, of: [np.flatnonzero(np.unpackbits(x, count=len(y))).astype(np.int32) for x, y in zip(read(name, np.uint8), of, strict=True)]
+        join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
+        words, pairs, texts = read("words", np.uint64), read("pairs", np.uint64), read("texts", np.uint16)
+        word, pair = starts("word_starts", pairs), starts("pair_starts", texts)
+
+        # A block has each pair of a bucket once.
+        distinct = join(pairs, np.uint64)
+        distinct.sort()
+        distinct = distinct[_starts(distinct)] if len(distinct) else distinct
+        together, places, ends = np.zeros(len(distinct)), [], []
+        for learn, t, own, p, w in zip(read("learn", np.uint8), texts, pairs, pair, word, strict=True):
+            trained = np.add.reduceat(np.unpackbits(learn)[t], p, dtype=np.uint32)
+            places.append(np.searchsorted(distinct, own).astype(np.int32))
+            together[places[-1]] += trained
+            ends.append(np.add.reduceat(trained, w, dtype=np.int64))
+        del distinct
+        names, which = np.unique(join(words, np.uint64), return_inverse=True)
+        count = np.bincount(which, join(ends, np.int64), len(names))
+        known, place = model.known(names)
+        count[known] = model.counts[place[known]]
+        count = count[which]
+
+        out, w = [], 0
+        for k, (block, leaves, last, before) in enumerate(zip(
+                [rows.column("block")[k].as_py() for k in dealt], read("leaves", np.uint8), read("last", np.uint8), read("before", np.uint8), strict=True)):
+            of_pair = np.repeat(np.arange(len(pairs[k])), np.diff(pair[k], append=len(texts[k])))
+            of_word = np.repeat(np.arange(len(words[k])), np.diff(word[k], append=len(pairs[k])))[of_pair]
+            own = count[w : w + len(words[k])]
+            logs, weight, leaf = np.log10(own + SMOOTHING), np.log10(own + prior), leaves[of_word].astype(np.int64)
+            chance = model.runs[(before * np.int64(LEAVES) + last[of_pair]) * LEAVES + leaf] - model.shares[leaf] + logs[of_word]
+            # A text's words are also the words before its words, its end being the one before its first.
+            score = np.log10(together[places[k]][of_pair] + prior * 10**chance) - weight[of_word]
+            out.append([block, *_pack(
+                np.bincount(texts[k], (own > 0)[of_word]).astype(np.uint32), np.bincount(texts[k], logs[of_word]), np.bincount(texts[k], score)), None, None])
+            w += len(words[k])
+        out += [[x["block"], None, None, None, x["learn"], x["words"]] for x in rows.filter(pc.is_null(rows.column("pairs"))).select(["block", "learn", "words"]).to_pylist()]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*out, strict=True), [pa.int64(), *[pa.binary()] * 5], strict=True)], ["block", *SUMS, "ids", "sizes"])
+
+    return run
+
+
+def _joined(rows: pa.Table) -> pa.Table:
+    """A row for each text of a block, with its sums over all buckets."""
+    own = rows.filter(pc.is_valid(rows.column("ids"))).to_pylist()[0]
+    ids, size = (np.frombuffer(own[x], np.int64) for x in ("ids", "sizes"))
+    sums = {name: np.zeros(len(ids)) for name in SUMS}
+    for name, total in sums.items():
+        for x in rows.column(name).drop_null():
+            part = np.frombuffer(x.as_py(), np.uint32 if name == "known" else np.float64)
+            total[: len(part)] += part
+    return pa.table({"doc_id": ids, "n_tokens": size, "n_known": sums["known"].astype(np.int64), "logs": sums["logs"], "score": sums["scores"]})
+
+
+def score_language(documents: DataFrame, learn: Column, rounds: int = 25, prior: float = PRIOR) -> DataFrame:
     """Log10 probability of each document under a model trained on those where ``learn`` holds.
 
     ``documents`` needs ``doc_id`` (a whole number) and ``text``; other columns are
@@ -216,23 +281,24 @@ def score_language(documents: DataFrame, learn: Column, rounds: int = 25) -> Dat
     """
     rows = documents.where("doc_id is not null").select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    schema = "bucket int, block long, words binary, trained binary, shapes binary, posted binary, texts binary, times binary"
-    dealt = rows.mapInArrow(_dealt(max(BUCKETS, size // BUCKET_BYTES)), schema)
-    sums = "block long, known binary, logs binary, ids binary, signs binary, sizes binary"
-    counted = store(dealt.groupBy("bucket").applyInArrow(_counted, sums), "word-counts")
-
-    # A row for each bucket: its most frequent words and the sums of its counts.
-    own = [(np.frombuffer(x.known, np.uint64), np.frombuffer(x.logs)) for x in counted.where("block is null").collect()]
-    total, distinct = (int(sum(x[1][k] for x in own)) for k in (0, 1))
-    shares = sum((x[1][2 : 2 + SHAPES] for x in own), np.zeros(SHAPES))
-    top = {END: (0.0, 0)} | {n: x for names, sums in own for n, x in zip(names, sums[2 + SHAPES :].reshape(2, -1).T, strict=True)}
+    buckets = max(BUCKETS, size // BUCKET_BYTES)
+    words = rows.where("learn").select("text").mapInArrow(_word_counts, "word long, shape int, n long")
+    words = store(words.groupBy("word").agg(F.first("shape").alias("shape"), F.sum("n").alias("n")), "word-counts")
+
+    of_shape = words.groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()  # a row for each shape
+    total, distinct = sum(x.n for x in of_shape), sum(x.words for x in of_shape)
+    shares = np.zeros(SHAPES)
+    for x in of_shape:
+        shares[x.shape] = x.n + SMOOTHING * x.words
+    top = {END: (0, 0)} | {np.int64(x.word).view(np.uint64): (x.n, x.shape) for x in words.orderBy(F.desc("n"), "word").limit(COMMON).collect()}
+    common = np.array(sorted(top), np.uint64)
     single = np.array(sorted(top, key=lambda n: (n != END, -top[n][0], n))[:SINGLE], np.uint64)
-    count, shape = np.array([top[n] for n in single]).T
+    count, shape = np.array([top[n] for n in single], float).T
     # Single words have a leaf of their own, so their shapes' counts go without them.
     shares = shares - np.bincount(shape.astype(int), np.where(count > 0, count + SMOOTHING, 0), SHAPES)
 
     sorted_ = np.argsort(single)
-    model = LeafModel(single[sorted_], sorted_)
+    model = LeafModel(single[sorted_], sorted_, common, np.array([top[n][0] for n in common], float))
 
     def run_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(LEAVES**3, np.int64)
@@ -254,20 +320,12 @@ def score_language(documents: DataFrame, learn: Column, rounds: int = 25) -> Dat
         seen[leaf] = n
     model.runs = _fitted(runs, 10**model.shares / seen, rounds)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(np.zeros(0, np.int64), np.zeros(0))]
-            for _, _, data, offsets in text_blocks(batch.column("text")):
-                hashes, shapes, at = _words(data, offsets)
-                leaf, code = model.codes(hashes, shapes, at)
-                found.append((np.add.reduceat(hashes, at[:-1]).view(np.int64), np.add.reduceat(model.runs[code] - model.shares[leaf], at[:-1])))
-            sign, value = (np.concatenate([x[k] for x in found]) for k in (0, 1))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sign), pa.array(value)], ["doc_id", "sign", "leaves"])
-
-    schema = "doc_id long, sign long, n_tokens long, n_known long, logs double"
-    sums = counted.where("block is not null").groupBy("block").applyInArrow(_joined, schema)
-    scored = rows.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, "doc_id long, sign long, leaves double")
+    schema = ", ".join(["bucket int, block long", *(f"{x} binary" for x in DEALT)])
+    dealt = rows.mapInArrow(_dealt(model, buckets), schema)
+    schema = ", ".join(["block long", *(f"{x} binary" for x in (*SUMS, "ids", "sizes"))])
+    sums = dealt.groupBy("bucket").applyInArrow(_counted(model, prior), schema)
+    scored = sums.groupBy("block").applyInArrow(_joined, "doc_id long, n_tokens long, n_known long, logs double, score double")
     base = float(np.log10(total + SMOOTHING * (distinct + 1)))
-    return scored.join(sums.dropDuplicates(["doc_id", "sign"]), ["doc_id", "sign"]).select(
+    return scored.select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") - F.col("n_tokens") * base).alias("base_score"), (F.col("leaves") + F.col("logs")).alias("score"))
+        (F.col("logs") - F.col("n_tokens") * base).alias("base_score"), "score")

@@ -72,6 +72,31 @@ def test_language_model_matches_plain_counts_and_beats_them(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) + 0.1 * sum(r.n_tokens for r in held_out)
 
 
+def test_language_model_counts_every_pair_of_words(spark, monkeypatch):
+    # Made-up words, most of them too rare for contexts of their own in the maximum-entropy model.
+    monkeypatch.setattr(language_model, "COMMON", 60)
+    draw = random.Random(7)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.7)) % 900}" for _ in range(draw.randrange(60))) for _ in range(400)]
+    tokens = [[None, *words(t), None] for t in texts]
+    pairs = Counter(p for t in tokens for p in zip(t, t[1:]))
+    before = Counter(w for t in tokens for w in t[:-1])
+    # With next to no weight on what the model expects, only the counts of pairs are left.
+    got = {r.doc_id: r.score for r in language_model.score_language(documents(spark, texts), F.lit(True), rounds=1, prior=1e-9).collect()}
+    for k, t in enumerate(tokens):
+        assert math.isclose(got[k], sum(math.log10(pairs[p] / before[p[0]]) for p in zip(t, t[1:])), abs_tol=1e-5)
+
+
+def test_language_model_learns_phrases_of_rare_words(spark):
+    # Made-up phrases: each of 300 words has one that follows it.
+    draw = random.Random(8)
+    phrases = [(f"a{k}xx", f"b{k * 7 % 300}xx") for k in range(300)]
+    texts = [" ".join(w for p in draw.choices(phrases, k=30) for w in p) for _ in range(300)]
+    mixed = [" ".join(draw.choice(phrases)[k % 2] for k in range(60)) for _ in range(300)]
+    rows = documents(spark, texts + mixed)
+    got = {r.doc_id: r.score / r.n_tokens for r in language_model.score_language(rows, F.expr("doc_id < 300 and doc_id % 10 <> 0")).collect()}
+    assert min(got[k] for k in range(0, 300, 10)) > max(got[k] for k in range(300, 600)) + 0.5
+
+
 def test_language_model_with_a_table_delivered_twice(spark):
     # Both parts begin with the same row.
     parts = spark.sparkContext.parallelize([(1, "one two"), (2, "three"), (1, "one two"), (3, "four five six")], 2)
