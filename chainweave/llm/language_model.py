@@ -277,7 +277,8 @@ def score_language(documents: DataFrame, learn: Column, rounds: int = 25, prior:
     lower-cased; the end of each text counts as one more. Returns a row for each
     input row: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (by smoothed word counts alone) and ``score``.
-    A null text counts as empty; rows with a null id are left out.
+    A null text counts as empty; rows with a null id are left out. ``prior`` is the number
+    of words that the maximum-entropy model's expectation weighs against counted pairs.
     """
     rows = documents.where("doc_id is not null").select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
