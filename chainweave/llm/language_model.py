@@ -16,7 +16,9 @@ The corpus is read three times. First words are counted. Then runs of three leav
 are counted; these counts hold all that the features see, and the weights are
 fitted to them by gradient sums over partitions. Last, each block of texts is dealt
 over buckets of words, where pairs are counted and each text's sums over its words
-are made, so no task and not the driver ever holds all words or pairs.
+are made, so no task and not the driver ever holds all words or pairs. A bucket is
+cut into slices of words, which are dealt as rows of their own and counted one after
+another: smaller buckets would need less memory too, but each adds sums for every text.
 """
 
 from __future__ import annotations
@@ -46,6 +48,10 @@ SMOOTHING = 0.1
 PRIOR = 300.0
 # Text bytes whose words share a bucket, and the least number of buckets.
 BUCKET_BYTES, BUCKETS = 24 << 20, 32
+# Parts of a bucket that are counted one after another.
+SLICES = 4
+# Text bytes whose words are hashed and looked up together.
+PART_BYTES = 1 << 19
 # The most frequent words, whose pairs are dealt over all buckets.
 COMMON = 4096
 PARTS = 4
@@ -60,6 +66,15 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(hashes, at, END), np.insert(shape, at, 0).astype(np.uint8), np.concatenate([[0], at + np.arange(1, len(at) + 1)])
 
 
+def _parts(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The words of a block of texts, for a few whole texts at a time."""
+    row = 0
+    while row < len(offsets) - 1:
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + PART_BYTES, "right")) - 1)
+        yield _words(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
+        row = end
+
+
 def _pack(*arrays: np.ndarray) -> list[bytes]:
     return [x.tobytes() for x in arrays]
 
@@ -68,7 +83,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hash, shape and count of each distinct word of a block of texts."""
     for batch in batches:
         for _, _, data, offsets in text_blocks(batch.column("text")):
-            hashes, shapes, _ = _words(data, offsets)
+            hashes, shapes = (np.concatenate(x) for x in zip(*(x[:2] for x in _parts(data, offsets)), strict=True))
             names, firsts, count = np.unique(hashes, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(shapes[firsts].astype(np.int32)), pa.array(count)], ["word", "shape", "n"])
 
@@ -163,13 +178,24 @@ def _starts(*arrays: np.ndarray) -> np.ndarray:
 
 
 def _dealt(model: LeafModel, buckets: int):
-    """Rows of word pairs for each block of texts and bucket, and one of any bucket with the block's ids.
+    """Rows of word pairs for each block of texts and slice of a bucket, and one of any bucket with the block's ids.
 
     A row lists its ``words`` with their leaves, the ``pairs`` that end in each with the ``last`` leaf, and for
     each occurrence of a pair its text and the leaf ``before`` that. Bits tell where a new word or pair starts.
     """
+    slices = buckets * SLICES
     width = np.uint64((1 << 64) // buckets)
 
+    def placed(hashes: np.ndarray, shapes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Slice, pair, hash and leaf run of each word, and the number of words of each text."""
+        previous = np.roll(hashes, 1)
+        previous[at[:-1]] = END
+        pairs = mix(previous * np.uint64(0x9E3779B97F4A7C15) + hashes)
+        # A word's pairs share a bucket, where it is counted; the counts of common words are known.
+        bucket = np.minimum(np.where(model.known(hashes)[0], pairs, hashes) // width, np.uint64(buckets - 1))
+        home = bucket * np.uint64(SLICES) + hashes % np.uint64(SLICES)
+        return home.astype(np.int32), pairs, hashes, model.codes(hashes, shapes, at)[1].astype(np.uint32), np.diff(at)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, place = TaskContext.get().partitionId(), 0
         for whole in batches:
@@ -179,33 +205,24 @@ def _dealt(model: LeafModel, buckets: int):
                 for first, end, data, offsets in text_blocks(batch.column("text")):
                     # Rows may be repeated, so only its place tells a block from all others.
                     block, place = task << 32 | place, place + 1
-                    hashes, shapes, at = _words(data, offsets)
-                    code = model.codes(hashes, shapes, at)[1]
-                    previous = np.roll(hashes, 1)
-                    previous[at[:-1]] = END
-                    pairs = mix(previous * np.uint64(0x9E3779B97F4A7C15) + hashes)
-                    # A word's pairs share a bucket, where it is counted; the counts of common words are known.
-                    home = np.minimum(np.where(model.known(hashes)[0], pairs, hashes) // width, np.uint64(buckets - 1)).astype(np.int32)
-                    order = np.lexsort((pairs, hashes, home))
-                    home, pairs, hashes, code = home[order], pairs[order], hashes[order], code[order]
-                    texts = np.repeat(np.arange(end - first, dtype=np.uint16), np.diff(at))[order]
-                    before, last, leaf = (x.astype(np.uint8) for x in (code // LEAVES**2, code // LEAVES % LEAVES, code % LEAVES))
-                    pair_starts = _starts(pairs)
-                    pair = np.flatnonzero(pair_starts)
-                    word_starts = _starts(hashes[pair], home[pair])
-                    word = np.flatnonzero(word_starts)
-                    tokens = np.searchsorted(home, np.arange(buckets + 1))
-                    of_pair = np.searchsorted(pair, tokens)
-                    of_word = np.searchsorted(word, of_pair)
+                    home, pairs, hashes, code, size = (np.concatenate(x) for x in zip(*(placed(*x) for x in _parts(data, offsets)), strict=True))
+                    texts = np.repeat(np.arange(end - first, dtype=np.uint16), size)
+                    order = np.argsort(home, kind="stable").astype(np.int32)
+                    tokens = np.concatenate([[0], np.cumsum(np.bincount(home, minlength=slices))])
                     some = np.packbits(learn[first:end])
-                    rows = [[(task + place) % buckets, block, *_pack(ids[first:end].astype(np.int64), np.diff(at).astype(np.int64)), *[None] * 7]]
+                    rows = [[(task + place) % buckets, None, block, *_pack(ids[first:end].astype(np.int64), size.astype(np.int64)), *[None] * 7]]
                     for b in np.flatnonzero(np.diff(tokens)).tolist():
-                        t, p, w = (slice(x[b], x[b + 1]) for x in (tokens, of_pair, of_word))
-                        of = pair[word[w]]
-                        rows.append([b, block, *_pack(
-                            some, hashes[of], leaf[of], np.packbits(word_starts[p]), pairs[pair[p]], last[pair[p]], np.packbits(pair_starts[t]), texts[t], before[t])])
-                    columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32(), pa.int64(), *[pa.binary()] * 9], strict=True)]
-                    yield pa.RecordBatch.from_arrays(columns, ["bucket", "block", *DEALT])
+                        own = order[tokens[b] : tokens[b + 1]]
+                        own = own[np.lexsort((pairs[own], hashes[own]))]
+                        pair_starts = _starts(pairs[own])
+                        pair = own[pair_starts]
+                        word_starts = _starts(hashes[pair])
+                        word = pair[word_starts]
+                        leaf, last, before = (x.astype(np.uint8) for x in (code[word] % LEAVES, code[pair] // LEAVES % LEAVES, code[own] // LEAVES**2))
+                        rows.append([b // SLICES, b % SLICES, block, *_pack(
+                            some, hashes[word], leaf, np.packbits(word_starts), pairs[pair], last, np.packbits(pair_starts), texts[own], before)])
+                    columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32(), pa.int32(), pa.int64(), *[pa.binary()] * 9], strict=True)]
+                    yield pa.RecordBatch.from_arrays(columns, ["bucket", "slice", "block", *DEALT])
 
     return run
 
@@ -213,32 +230,30 @@ def _dealt(model: LeafModel, buckets: int):
 def _counted(model: LeafModel, prior: float):
     """Each block's sums over the words of a bucket, for each of its texts, and the ids of blocks."""
 
-    def run(rows: pa.Table) -> pa.Table:
-        dealt = np.flatnonzero(pc.is_valid(rows.column("pairs")).to_numpy()).tolist()
+    def add(rows: pa.Table, dealt: list[int], sums: dict[int, np.ndarray]) -> None:
+        """Count the pairs of a slice, whose rows are ``dealt``, and add what they give each text to its block's sums."""
         read = lambda name, kind: [np.frombuffer(rows.column(name)[k].as_buffer(), kind) for k in dealt]
         starts = lambda name, of: [np.flatnonzero(np.unpackbits(x, count=len(y))).astype(np.int32) for x, y in zip(read(name, np.uint8), of, strict=True)]
-        join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
-        words, pairs, texts = read("words", np.uint64), read("pairs", np.uint64), read("texts", np.uint16)
+        words, pairs, texts, learned = read("words", np.uint64), read("pairs", np.uint64), read("texts", np.uint16), read("learn", np.uint8)
         word, pair = starts("word_starts", pairs), starts("pair_starts", texts)
 
-        # A block has each pair of a bucket once.
-        distinct = join(pairs, np.uint64)
+        # A block has each pair of a slice once.
+        distinct = np.concatenate(pairs)
         distinct.sort()
-        distinct = distinct[_starts(distinct)] if len(distinct) else distinct
+        distinct = distinct[_starts(distinct)]
         together, places, ends = np.zeros(len(distinct)), [], []
-        for learn, t, own, p, w in zip(read("learn", np.uint8), texts, pairs, pair, word, strict=True):
+        for learn, t, own, p, w in zip(learned, texts, pairs, pair, word, strict=True):
             trained = np.add.reduceat(np.unpackbits(learn)[t], p, dtype=np.uint32)
             places.append(np.searchsorted(distinct, own).astype(np.int32))
             together[places[-1]] += trained
             ends.append(np.add.reduceat(trained, w, dtype=np.int64))
-        del distinct
-        names, which = np.unique(join(words, np.uint64), return_inverse=True)
-        count = np.bincount(which, join(ends, np.int64), len(names))
+        names, which = np.unique(np.concatenate(words), return_inverse=True)
+        count = np.bincount(which, np.concatenate(ends), len(names))
         known, place = model.known(names)
         count[known] = model.counts[place[known]]
         count = count[which]
 
-        out, w = [], 0
+        w = 0
         for k, (block, leaves, last, before) in enumerate(zip(
                 [rows.column("block")[k].as_py() for k in dealt], read("leaves", np.uint8), read("last", np.uint8), read("before", np.uint8), strict=True)):
             of_pair = np.repeat(np.arange(len(pairs[k])), np.diff(pair[k], append=len(texts[k])))
@@ -248,10 +263,20 @@ def _counted(model: LeafModel, prior: float):
             chance = model.runs[(before * np.int64(LEAVES) + last[of_pair]) * LEAVES + leaf] - model.shares[leaf] + logs[of_word]
             # A text's words are also the words before its words, its end being the one before its first.
             score = np.log10(together[places[k]][of_pair] + prior * 10**chance) - weight[of_word]
-            out.append([block, *_pack(
-                np.bincount(texts[k], (own > 0)[of_word]).astype(np.uint32), np.bincount(texts[k], logs[of_word]), np.bincount(texts[k], score)), None, None])
+            size = 8 * len(learned[k])
+            total = sums.setdefault(block, np.zeros((len(SUMS), size)))
+            for row, x in zip(total, ((own > 0)[of_word], logs[of_word], score), strict=True):
+                row += np.bincount(texts[k], x, size)
             w += len(words[k])
-        out += [[x["block"], None, None, None, x["learn"], x["words"]] for x in rows.filter(pc.is_null(rows.column("pairs"))).select(["block", "learn", "words"]).to_pylist()]
+
+    def run(rows: pa.Table) -> pa.Table:
+        sums: dict[int, np.ndarray] = {}
+        for k in range(SLICES):
+            dealt = np.flatnonzero(pc.fill_null(pc.equal(rows.column("slice"), k), False).to_numpy()).tolist()
+            if dealt:
+                add(rows, dealt, sums)
+        out = [[block, *_pack(known.astype(np.uint32), logs, scores), None, None] for block, (known, logs, scores) in sums.items()]
+        out += [[x["block"], None, None, None, x["learn"], x["words"]] for x in rows.filter(pc.is_null(rows.column("slice"))).select(["block", "learn", "words"]).to_pylist()]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out, strict=True), [pa.int64(), *[pa.binary()] * 5], strict=True)], ["block", *SUMS, "ids", "sizes"])
 
     return run
@@ -265,7 +290,7 @@ def _joined(rows: pa.Table) -> pa.Table:
     for name, total in sums.items():
         for x in rows.column(name).drop_null():
             part = np.frombuffer(x.as_py(), np.uint32 if name == "known" else np.float64)
-            total[: len(part)] += part
+            total += part[: len(total)]
     return pa.table({"doc_id": ids, "n_tokens": size, "n_known": sums["known"].astype(np.int64), "logs": sums["logs"], "score": sums["scores"]})
 
 
@@ -305,7 +330,8 @@ def score_language(documents: DataFrame, learn: Column, rounds: int = 25, prior:
         counts = np.zeros(LEAVES**3, np.int64)
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column("text")):
-                counts += np.bincount(model.codes(*_words(data, offsets))[1], minlength=LEAVES**3)
+                codes = [model.codes(*x)[1].astype(np.uint32) for x in _parts(data, offsets)]
+                counts += np.bincount(np.concatenate(codes), minlength=LEAVES**3)
         some = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["run", "n"])
 
@@ -321,10 +347,11 @@ def score_language(documents: DataFrame, learn: Column, rounds: int = 25, prior:
         seen[leaf] = n
     model.runs = _fitted(runs, 10**model.shares / seen, rounds)
 
-    schema = ", ".join(["bucket int, block long", *(f"{x} binary" for x in DEALT)])
+    schema = ", ".join(["bucket int, slice int, block long", *(f"{x} binary" for x in DEALT)])
     dealt = rows.mapInArrow(_dealt(model, buckets), schema)
     schema = ", ".join(["block long", *(f"{x} binary" for x in (*SUMS, "ids", "sizes"))])
-    sums = dealt.groupBy("bucket").applyInArrow(_counted(model, prior), schema)
+    # By number, so that no task sorts several buckets whose hashes happen to agree.
+    sums = dealt.repartitionById(buckets, F.col("bucket")).groupBy("bucket").applyInArrow(_counted(model, prior), schema)
     scored = sums.groupBy("block").applyInArrow(_joined, "doc_id long, n_tokens long, n_known long, logs double, score double")
     base = float(np.log10(total + SMOOTHING * (distinct + 1)))
     return scored.select(

@@ -19,9 +19,6 @@ SEGMENT_BYTES = 1 << 20
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
-
 _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
@@ -48,7 +45,9 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
     row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
-        yield row, end, LOWER[data[offsets[row] : offsets[end]]], offsets[row : end + 1] - offsets[row]
+        block = data[offsets[row] : offsets[end]]
+        # Not by a table, as numpy widens each byte to an index of eight.
+        yield row, end, block + (block - np.uint8(65) < 26) * np.uint8(32), offsets[row : end + 1] - offsets[row]
         row = end
 
 

@@ -2,9 +2,13 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from chainweave.llm import language_id, language_model, toxicity
@@ -97,6 +101,24 @@ def test_language_model_learns_phrases_of_rare_words(spark):
     assert min(got[k] for k in range(0, 300, 10)) > max(got[k] for k in range(300, 600)) + 0.5
 
 
+def test_language_model_counts_a_bucket_in_little_memory(monkeypatch):
+    # Made-up words, a million of them in two buckets.
+    monkeypatch.setattr(language_model, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    draw = np.random.default_rng(5)
+    texts = [" ".join(map(str, draw.integers(0, 50_000, 500))) for _ in range(2000)]
+    end, leaves = np.array([language_model.END]), language_model.LEAVES
+    model = language_model.LeafModel(end, np.zeros(1, int), end, np.array([2000.0]), np.zeros(leaves**3, np.float32), np.zeros(leaves))
+    texts = pa.RecordBatch.from_pydict({"doc_id": range(2000), "text": texts, "learn": [True] * 2000})
+    rows = pa.Table.from_batches(list(language_model._dealt(model, 2)(iter([texts]))))
+    bucket = rows.filter(pc.equal(rows["bucket"], 0)).combine_chunks()
+    tracemalloc.start()
+    try:
+        language_model._counted(model, 300.0)(bucket)
+        assert tracemalloc.get_traced_memory()[1] < 2 * bucket.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_language_model_with_a_table_delivered_twice(spark):
     # Both parts begin with the same row.
     parts = spark.sparkContext.parallelize([(1, "one two"), (2, "three"), (1, "one two"), (3, "four five six")], 2)
